@@ -12,10 +12,22 @@ import datetime as _dt
 from importlib import resources
 
 
+_SQL_PACKAGES = ("civicflow.plans", "civicflow.streaming")
+
+
+def _sql_file(name: str):
+    for pkg in _SQL_PACKAGES:
+        f = resources.files(pkg).joinpath(f"{name}.sql")
+        if f.is_file():
+            return f
+    raise FileNotFoundError(f"no SQL statement for {name}")
+
+
 def reference_sql(name: str, as_of: _dt.datetime | None = None, **params) -> str:
     """The plain-SQL statement of report ``name`` (DuckDB dialect), with
-    ``{as_of}`` and other parameters filled in."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    ``{as_of}`` and other parameters filled in. Statements live beside the
+    code of their job (plans or streaming)."""
+    text = _sql_file(name).read_text()
     if as_of is not None:
         params["as_of"] = as_of.strftime("%Y-%m-%d %H:%M:%S")
     for key, value in params.items():
@@ -25,5 +37,8 @@ def reference_sql(name: str, as_of: _dt.datetime | None = None, **params) -> str
 
 def reference_sql_names() -> list[str]:
     return sorted(
-        p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
+        p.name[:-4]
+        for pkg in _SQL_PACKAGES
+        for p in resources.files(pkg).iterdir()
+        if p.name.endswith(".sql")
     )
