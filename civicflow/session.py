@@ -41,24 +41,22 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-written tables.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only a local-mode session without that setting gets a fresh
-    private folder, and the setting is then filled in so that the whole run
-    uses the same place. On a cluster the setting is required, because a
-    machine-local folder is not visible to other executors.
+    It is read from the session setting ``spark.checkpoint.dir`` (or the
+    context's checkpoint directory when one was set in code). Only a
+    local-mode session without either gets a fresh private folder, registered
+    as the context's checkpoint directory so that the whole run uses the same
+    place. On a cluster the setting is required, because a machine-local
+    folder is not visible to other executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster"
-            )
-        root = tempfile.mkdtemp(prefix="civicflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="civicflow-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
