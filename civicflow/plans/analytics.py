@@ -242,12 +242,18 @@ def approx_distinct_cases_monthly(spark: SparkSession, tables_dir: str, first_fy
     rows = cases.join(groups, F.col("apcasekey") == F.col("casekey"), "left").withColumn(
         "code_viol_grp", F.coalesce("code_viol_grp", F.lit("OTHER"))
     )
-    out = rows.groupBy(
+    keys = [
         F.year("d").cast("int").alias("cal_yr"),
         F.month("d").cast("int").alias("month"),
         T.fold("apdesc").alias("type_key"),
-        "code_viol_grp",
-    ).agg(F.min("apdesc").alias("case_type"), _hll("apno", HLL_LGK_5PCT).alias("num_cases_est"))
+        F.col("code_viol_grp"),
+    ]
+    # Sketches per stored spelling (hash-friendly keys), merged per group.
+    per_spelling = rows.groupBy(*keys, "apdesc").agg(F.hll_sketch_agg("apno", HLL_LGK_5PCT).alias("sk"))
+    out = per_spelling.groupBy("cal_yr", "month", "type_key", "code_viol_grp").agg(
+        F.min("apdesc").alias("case_type"),
+        F.hll_sketch_estimate(F.hll_union_agg("sk")).cast("double").alias("num_cases_est"),
+    )
     return out.select("cal_yr", "month", "case_type", "code_viol_grp", "num_cases_est")
 
 

@@ -36,17 +36,35 @@ def _monthly_keys(df: DataFrame) -> DataFrame:
 def _inspection_measures(rows: DataFrame, keys: Sequence[str], clamp: bool) -> DataFrame:
     """Per group: num_cases (rows), num_inspected (rows with a first
     inspection), days_to_insp (sum of lags over all rows of the group, NULL
-    when none was inspected) and case_hearing_count."""
+    when none was inspected) and case_hearing_count.
+
+    The rows are first hash-aggregated per group *and stored spelling*; the
+    smallest spelling is then picked over that tiny result, so no
+    sort-based aggregate runs over the case rows."""
     lag = E.inspection_lag("first_inspection_date", "d", clamp)
-    return rows.groupBy(*keys).agg(
-        F.min("apdesc").alias("case_type"),
-        F.count(F.lit(1)).alias("num_cases"),
-        F.count("first_inspection_date").alias("num_inspected"),
+    per_spelling = rows.groupBy(*keys, "apdesc").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count("first_inspection_date").alias("n_insp"),
         F.sum(lag).alias("lag_sum"),
-        F.count("hearing_rows").alias("case_hearing_count"),
+        F.count("hearing_rows").alias("n_hear"),
+    )
+    return per_spelling.groupBy(*keys).agg(
+        F.min("apdesc").alias("case_type"),
+        F.sum("n").cast("long").alias("num_cases"),
+        F.sum("n_insp").cast("long").alias("num_inspected"),
+        F.sum("lag_sum").alias("lag_sum"),
+        F.sum("n_hear").cast("long").alias("case_hearing_count"),
     ).withColumn("days_to_insp", F.col("lag_sum").cast("double") / F.col("num_cases"))
 
 
+def _smallest_spelling(per_spelling: DataFrame, keys: Sequence[str], label: str, out: str, counts: Sequence[str]) -> DataFrame:
+    """Combine per-spelling partial counts into one row per group showing the
+    smallest spelling. Counts must be additive across spellings."""
+    return per_spelling.groupBy(*keys).agg(
+        F.min(label).alias(out), *[F.sum(c).cast("long").alias(c) for c in counts]
+    )
+
+
 def _report_cases(t: Tables, first_fy: int, excluded_type: str) -> DataFrame:
     cases = t.caseinfo.filter(C.fiscal_range("adddttm", first_fy))
     return E.typed_cases(cases, excluded_type).withColumn("d", F.to_date("adddttm"))
@@ -148,8 +166,12 @@ def violation_cases_monthly(
     t = Tables(spark, tables_dir)
     cases = _report_cases(t, first_fy, excluded_type).select("apcasekey", "apno", "apdesc", "d")
     rows = _monthly_keys(_case_groups(t, cases))
-    out = rows.groupBy("cal_yr", "month", "type_key", "code_viol_grp").agg(
-        F.min("apdesc").alias("case_type"), F.count_distinct("apno").alias("num_cases")
+    # A case has one stored spelling, so distinct counts per spelling add up.
+    per_spelling = rows.groupBy("cal_yr", "month", "type_key", "code_viol_grp", "apdesc").agg(
+        F.count_distinct("apno").alias("num_cases")
+    )
+    out = _smallest_spelling(
+        per_spelling, ["cal_yr", "month", "type_key", "code_viol_grp"], "apdesc", "case_type", ["num_cases"]
     )
     return out.select(
         "cal_yr",
@@ -175,9 +197,10 @@ def failed_code_ranking(
     ).select("apcasekey", "apno", "apdesc")
     codes = t.casefailed.select("casekey", "failedcode").distinct()
     rows = cases.join(codes, F.col("apcasekey") == F.col("casekey"), "left")
-    out = rows.groupBy(T.fold("apdesc").alias("type_key"), "failedcode").agg(
-        F.min("apdesc").alias("case_type"), F.count_distinct("apno").alias("num_cases")
+    per_spelling = rows.groupBy(T.fold("apdesc").alias("type_key"), "failedcode", "apdesc").agg(
+        F.count_distinct("apno").alias("num_cases")
     )
+    out = _smallest_spelling(per_spelling, ["type_key", "failedcode"], "apdesc", "case_type", ["num_cases"])
     return out.select("case_type", "failedcode", "num_cases").orderBy(
         F.desc("num_cases"), "case_type", "failedcode"
     )
@@ -218,11 +241,20 @@ def residential_violations(
     failed = t.casefailed.filter(F.col("failedcode").isNotNull()).select(
         "casekey", "failedcode", "comments_search"
     )
-    rows = cases.join(failed, F.col("apcasekey") == F.col("casekey"))
-    out = rows.groupBy("failedcode", T.fold("comments_search").alias("comment_key")).agg(
-        F.min("comments_search").alias("comments_search"),
-        F.count_distinct("apno").alias("num_cases"),
+    rows = cases.join(failed, F.col("apcasekey") == F.col("casekey")).withColumn(
+        "comment_key", T.fold("comments_search")
+    )
+    # One case may carry two spellings of a comment, so distinct cases are
+    # counted per folded comment, and the label is picked from the (few)
+    # distinct spellings separately; both steps are hash aggregates.
+    counts = rows.groupBy("failedcode", "comment_key").agg(F.count_distinct("apno").alias("num_cases"))
+    labels = (
+        rows.select("failedcode", "comment_key", "comments_search")
+        .distinct()
+        .groupBy("failedcode", "comment_key")
+        .agg(F.min("comments_search").alias("comments_search"))
     )
+    out = counts.join(labels, ["failedcode", "comment_key"], "left")
     return out.select("failedcode", "comments_search", "num_cases").orderBy(
         F.desc("num_cases"), "failedcode", "comments_search"
     )
@@ -344,7 +376,8 @@ def case_source_mix(
     )
     label = F.coalesce(E.recorded_source(), F.col("hint_label"), F.lit(""))
     weight = F.coalesce(F.col("hint_rows"), F.lit(1))
-    out = rows.groupBy(T.fold(label).alias("label_key")).agg(
-        F.min(label).alias("src"), F.sum(weight).cast("long").alias("num_cases")
+    per_spelling = rows.groupBy(T.fold(label).alias("label_key"), label.alias("src")).agg(
+        F.sum(weight).alias("num_cases")
     )
+    out = _smallest_spelling(per_spelling, ["label_key"], "src", "src", ["num_cases"])
     return out.select("src", "num_cases")
