@@ -101,17 +101,37 @@ def action_requests(caselog: DataFrame) -> DataFrame:
     return caselog.filter(T.text_eq("logtype", "ActionReq"))
 
 
+HINT_LABELS = [label for _kw, label in T.SOURCE_KEYWORDS] + [""]
+
+
 def source_hint_label_counts(caselog: DataFrame) -> DataFrame:
-    """Per case and inferred label of the action-request hint, the number of
-    action-request rows. A row whose comment has no 'Type Of' prefix (hint
-    'UNK') or no keyword gets the label ''. Partial aggregation collapses the
-    rows of very busy cases on the map side."""
+    """Per case, the number of action-request rows whose hint gives each
+    label: one column per label in HINT_LABELS (``hints_<i>``) and the total
+    ``hint_rows``. A row whose comment has no 'Type Of' prefix (hint 'UNK')
+    or no keyword counts under ''.
+
+    One row per case means the result is hash-partitioned on the case key,
+    so the join with the case table reuses that partitioning; partial
+    aggregation collapses the rows of very busy cases on the map side."""
     reqs = action_requests(caselog)
     hint = T.request_hint("comments", F.lit("UNK"))
-    return (
-        reqs.select("apcasekey", T.source_label(hint, F.lit("")).alias("hint_label"))
-        .groupBy("apcasekey", "hint_label")
-        .agg(F.count(F.lit(1)).alias("hint_rows"))
+    labelled = reqs.select("apcasekey", T.source_label(hint, F.lit("")).alias("hint_label"))
+    return labelled.groupBy("apcasekey").agg(
+        *[
+            F.count(F.when(F.col("hint_label") == F.lit(label), 1)).alias(f"hints_{i}")
+            for i, label in enumerate(HINT_LABELS)
+        ],
+        F.count(F.lit(1)).alias("hint_rows"),
+    )
+
+
+def hint_label_rows(hint_counts_prefix: str = "hints_"):
+    """Array of (hint_label, n) structs built from the per-label columns."""
+    return F.array(
+        *[
+            F.struct(F.lit(label).alias("hint_label"), F.col(f"{hint_counts_prefix}{i}").alias("n"))
+            for i, label in enumerate(HINT_LABELS)
+        ]
     )
 
 

@@ -368,14 +368,27 @@ def case_source_mix(
     cases = t.caseinfo.filter(C.fiscal_range("adddttm", first_fy)).select(
         "apcasekey", "src", "casedttm"
     )
-    hints = E.source_hint_label_counts(t.caselog).withColumnRenamed("apcasekey", "hint_case")
-    rows = cases.join(
-        hints,
+    hints = E.source_hint_label_counts(t.caselog)
+    joined = cases.join(
+        hints.withColumnRenamed("apcasekey", "hint_case"),
         (F.col("apcasekey") == F.col("hint_case")) & _in_range("casedttm", lo, hi),
         "left",
     )
-    label = F.coalesce(E.recorded_source(), F.col("hint_label"), F.lit(""))
-    weight = F.coalesce(F.col("hint_rows"), F.lit(1))
+    recorded = E.recorded_source()
+    has_hints = F.coalesce(F.col("hint_rows"), F.lit(0)) > 0
+    # Recorded source: one row weighted by the number of hints (at least 1).
+    # Otherwise: one row per hint label that occurs, or '' once without hints.
+    parts = F.when(
+        recorded.isNotNull(),
+        F.array(F.struct(recorded.alias("hint_label"), F.greatest(F.coalesce("hint_rows", F.lit(0)), F.lit(1)).alias("n"))),
+    ).when(
+        has_hints, F.filter(E.hint_label_rows(), lambda x: x["n"] > 0)
+    ).otherwise(F.array(F.struct(F.lit("").alias("hint_label"), F.lit(1).cast("long").alias("n"))))
+    rows = joined.select(F.explode(parts).alias("p")).select(
+        F.col("p.hint_label").alias("label"), F.col("p.n").alias("weight")
+    )
+    label = F.col("label")
+    weight = F.col("weight")
     per_spelling = rows.groupBy(T.fold(label).alias("label_key"), label.alias("src")).agg(
         F.sum(weight).alias("num_cases")
     )
