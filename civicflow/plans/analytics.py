@@ -52,8 +52,10 @@ def chronic_addresses(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     with their spread over fiscal years and first and last opening."""
     t = Tables(spark, tables_dir)
     cases = t.caseinfo.select("addrkey", "apcasekey", "adddttm", D.fiscal_year(F.to_date("adddttm")).alias("fy"))
+    # apcasekey is the table's unique key, so counting rows counts distinct
+    # cases without a distinct-aggregate shuffle.
     per_year = cases.groupBy("addrkey", "fy").agg(
-        F.count_distinct("apcasekey").alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.min("adddttm").alias("first_opened"),
         F.max("adddttm").alias("last_opened"),
     )

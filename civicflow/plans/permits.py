@@ -94,12 +94,15 @@ def review_turnaround(
     tables_dir: str,
     parcel_ids: Sequence[str] | None = None,
     name_prefix: str = "PEXP",
+    mode: str = "legacy",
 ) -> DataFrame:
     """Working days under review and from application to issuance for issued
-    express permits, by the long-standing report formula (see
-    ``legacy_working_days``). ``parcel_ids`` restricts the parcels; None
-    takes every permit with a recorded parcel. Ordered by issue date,
-    latest first."""
+    express permits. ``mode="legacy"`` uses the long-standing report formula
+    (see ``legacy_working_days``, which miscounts some weekend ends);
+    ``mode="exact"`` counts Monday-Friday dates and gives NULL for reversed
+    spans. ``parcel_ids`` restricts the parcels; None takes every permit with
+    a recorded parcel. Ordered by issue date, latest first."""
+    days = {"legacy": D.legacy_working_days, "exact": D.business_days}[mode]
     t = Tables(spark, tables_dir)
     parcel = F.col("prclid").isNotNull()
     if parcel_ids is not None:
@@ -119,8 +122,8 @@ def review_turnaround(
         "appl_milestone",
         F.to_date("apdttm").alias("appl_date"),
         F.to_date("issdttm").alias("issdttmfmt"),
-        D.legacy_working_days("rev_start_ts", "rev_end_ts").alias("wrk_days_under_rev"),
-        D.legacy_working_days("apdttm", "issdttm").alias("wrk_days_to_iss"),
+        days("rev_start_ts", "rev_end_ts").alias("wrk_days_under_rev"),
+        days("apdttm", "issdttm").alias("wrk_days_to_iss"),
     ).orderBy(F.desc("issdttmfmt"), "apno")
 
 

@@ -64,3 +64,11 @@ def test_review_turnaround_keeps_chosen_parcels_only(spark, small_dir):
     got = P.review_turnaround(spark, small_dir, parcel_ids=chosen).count()
     assert got == int(counts["n"].sum()) and got > 0
     assert P.review_turnaround(spark, small_dir, parcel_ids=["no-such-parcel"]).count() == 0
+
+
+def test_review_turnaround_exact_mode_agrees_with_exact_report(spark, small_dir):
+    exact = {r.apno: (r.wrk_days_under_rev, r.wrk_days_to_iss) for r in P.review_turnaround_exact(spark, small_dir).collect()}
+    rows = P.review_turnaround(spark, small_dir, mode="exact").collect()
+    assert rows
+    for r in rows:
+        assert (r.wrk_days_under_rev, r.wrk_days_to_iss) == exact[r.apno]
