@@ -23,14 +23,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicflow.functions import dates as D
 from civicflow.functions import text as T
 from civicflow.operators import enforcement as E
 from civicflow.operators import permits as P
-from civicflow.session import resolve_as_of
+from civicflow.session import materialize, resolve_as_of, spread
 from civicflow.sources.tables import Tables
 
 NB_BUCKETS = 1 << 18
@@ -46,7 +46,7 @@ def holdout_flag(key: str) -> F.Column:
 def _case_tokens(caselog: DataFrame, caseinfo: DataFrame) -> DataFrame:
     """(apcasekey, bucket, n): hashed word counts of each case's log
     comments, plus one pseudo-word for its case type."""
-    words = caselog.filter(F.col("comments").isNotNull()).select(
+    words = spread(caselog.filter(F.col("comments").isNotNull())).select(
         "apcasekey", F.explode(F.split(F.lower("comments"), r"[^\p{L}\p{N}]+")).alias("w")
     ).filter(F.length("w") >= 2)
     types = caseinfo.select(
@@ -75,7 +75,7 @@ def case_source_predictions(caseinfo: DataFrame, caselog: DataFrame) -> DataFram
         .when(holdout_flag("apcasekey"), F.lit("holdout"))
         .otherwise(F.lit("train")),
     )
-    tokens = _case_tokens(caselog, caseinfo)
+    tokens = materialize(_case_tokens(caselog, caseinfo))
     train = cases.filter(F.col("split") == "train").select("apcasekey", "label")
 
     # Model: per label, prior and per-bucket log-likelihood deltas.
@@ -83,46 +83,43 @@ def case_source_predictions(caseinfo: DataFrame, caselog: DataFrame) -> DataFram
     word_counts = tokens.join(train, "apcasekey").groupBy("label", "bucket").agg(F.sum("n").alias("c"))
     totals = word_counts.groupBy("label").agg(F.sum("c").alias("total"))
     # Labels are the few distinct recorded sources: a tiny, bounded list.
-    summary = label_stats.join(totals, "label", "left").collect()
+    summary = sorted(label_stats.join(totals, "label", "left").collect(), key=lambda r: r.label)
     n_train = sum(r.docs for r in summary)
-    labels = []
-    for r in summary:
-        total = r.total or 0
-        unseen = math.log(NB_ALPHA / (total + NB_ALPHA * NB_BUCKETS))
-        labels.append((r.label, math.log(r.docs / n_train), unseen, total))
-    model = word_counts.join(
-        spark.createDataFrame([(l, t) for l, _, _, t in labels], "label string, total long"), "label"
-    ).select(
+    labels = [r.label for r in summary]
+    prior = {r.label: math.log(r.docs / n_train) for r in summary}
+    unseen = {r.label: math.log(NB_ALPHA / ((r.total or 0) + NB_ALPHA * NB_BUCKETS)) for r in summary}
+    totals_df = spark.createDataFrame([(r.label, r.total or 0) for r in summary], "label string, total long")
+    deltas = word_counts.join(totals_df, "label").select(
         "label",
         "bucket",
         (F.log((F.col("c") + NB_ALPHA) / (F.col("total") + NB_ALPHA * NB_BUCKETS))
          - F.log(NB_ALPHA / (F.col("total") + NB_ALPHA * NB_BUCKETS))).alias("delta"),
     )
-
-    # Score: prior + N * unseen + sum over seen buckets of n * delta.
-    per_case_n = tokens.groupBy("apcasekey").agg(F.sum("n").alias("N"))
-    base = cases.select("apcasekey").join(per_case_n, "apcasekey", "left").select(
+    # One row per bucket, one weight column per label: at most NB_BUCKETS
+    # rows whatever the data size, so broadcasting it is safe.
+    weights = deltas.groupBy("bucket").pivot("label", labels).agg(F.first("delta"))
+    cols = {l: f"w{i}" for i, l in enumerate(labels)}
+    weights = weights.select("bucket", *[F.col(f"`{l}`").alias(cols[l]) for l in labels])
+
+    # Score: prior + sum over the case's words of n * log P(word | label),
+    # in one aggregate per case (one column per label).
+    per_word = tokens.join(F.broadcast(weights), "bucket", "left").select(
         "apcasekey",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(l).alias("label"), (F.lit(p) + F.coalesce("N", F.lit(0)) * F.lit(u)).alias("s"))
-                for l, p, u, _ in labels
-            ])
-        ).alias("b"),
-    ).select("apcasekey", "b.label", "b.s")
-    seen = tokens.join(F.broadcast(model), "bucket").groupBy("apcasekey", "label").agg(
-        F.sum(F.col("n") * F.col("delta")).alias("s")
+        *[(F.col("n") * (F.lit(unseen[l]) + F.coalesce(F.col(cols[l]), F.lit(0.0)))).alias(cols[l]) for l in labels],
     )
-    scores = base.unionByName(seen).groupBy("apcasekey", "label").agg(F.sum("s").alias("s"))
-    w = Window.partitionBy("apcasekey")
-    ranked = scores.withColumns(
-        {"best": F.max("s").over(w)}
-    ).withColumn("z", F.sum(F.exp(F.col("s") - F.col("best"))).over(w))
-    best = ranked.filter(F.col("s") == F.col("best")).groupBy("apcasekey").agg(
-        F.min("label").alias("predicted"), F.max(1.0 / F.col("z")).alias("probability")
+    sums = per_word.groupBy("apcasekey").agg(*[F.sum(cols[l]).alias(cols[l]) for l in labels])
+    scored = cases.join(sums, "apcasekey", "left").select(
+        "*", *[(F.lit(prior[l]) + F.coalesce(F.col(cols[l]), F.lit(0.0))).alias(f"s_{cols[l]}") for l in labels]
     )
-    return cases.join(best, "apcasekey", "left").select(
-        "apcasekey", "src", "label", "predicted", "probability", "split"
+    best = F.greatest(*[F.col(f"s_{cols[l]}") for l in labels])
+    # Ties go to the smallest label name (labels are sorted).
+    predicted = None
+    for l in reversed(labels):
+        cond = F.col(f"s_{cols[l]}") == best
+        predicted = F.when(cond, F.lit(l)) if predicted is None else F.when(cond, F.lit(l)).otherwise(predicted)
+    z = sum((F.exp(F.col(f"s_{cols[l]}") - best) for l in labels), F.lit(0.0))
+    return scored.select(
+        "apcasekey", "src", "label", predicted.alias("predicted"), (1.0 / z).alias("probability"), "split"
     )
 
 
@@ -150,17 +147,20 @@ def holdout_accuracy(predictions: DataFrame, label: str, predicted: str) -> floa
 
 
 def _fit_logistic(train: DataFrame, categorical: list[str], numeric: list[str], multi: list[str]):
-    stages = []
-    encoded = []
-    for c in categorical:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_ix", outputCol=f"{c}_oh", handleInvalid="keep"))
-        encoded.append(f"{c}_oh")
+    # One indexer and one encoder for all categorical columns: a single pass
+    # over the training rows to learn every vocabulary.
+    stages = [
+        StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"),
+        OneHotEncoder(
+            inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep"
+        ),
+    ]
+    encoded = [f"{c}_oh" for c in categorical]
     for c in multi:
         stages.append(CountVectorizer(inputCol=c, outputCol=f"{c}_mh", binary=True, minDF=1.0))
         encoded.append(f"{c}_mh")
     stages.append(VectorAssembler(inputCols=encoded + numeric, outputCol="features"))
-    stages.append(LogisticRegression(featuresCol="features", labelCol="y", maxIter=60, regParam=0.01))
+    stages.append(LogisticRegression(featuresCol="features", labelCol="y", maxIter=40, regParam=0.01))
     return Pipeline(stages=stages).fit(train)
 
 
@@ -201,7 +201,7 @@ def hearing_risk_scores(spark: SparkSession, tables_dir: str, as_of=None, horizo
     """All cases scored, with their role: cases older than ``horizon_days``
     have an observed outcome (train / holdout); newer ones are 'new'."""
     as_of = resolve_as_of(spark, as_of)
-    feats = hearing_features(Tables(spark, tables_dir), as_of)
+    feats = materialize(hearing_features(Tables(spark, tables_dir), as_of))
     cutoff = as_of - _dt.timedelta(days=horizon_days)
     feats = feats.withColumn(
         "split",
@@ -256,7 +256,7 @@ def review_features(t: Tables, as_of: _dt.datetime) -> DataFrame:
 
 def review_delay_scores(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     as_of = resolve_as_of(spark, as_of)
-    feats = review_features(Tables(spark, tables_dir), as_of)
+    feats = materialize(review_features(Tables(spark, tables_dir), as_of))
     key = F.concat_ws("|", "apbldgkey", "apbldgreviewtypekey", "suspdt")
     feats = feats.withColumn("_k", key).withColumn(
         "split",

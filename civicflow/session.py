@@ -76,3 +76,24 @@ def path_tag(path: str) -> str:
     import hashlib
 
     return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+
+
+def spread(df):
+    """Make sure CPU-heavy per-row work (tokenising, JSON parsing) runs on
+    every core: when a scan yields fewer partitions than the default
+    parallelism (e.g. a table stored as one large row group), the rows are
+    spread round-robin. Large inputs already have many splits, and for them
+    this is a no-op."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return a frame
+    reading it back, so that multi-pass work (model fitting, scoring) does
+    not recompute its inputs, and lost executors do not force a replay of
+    the whole lineage."""
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
