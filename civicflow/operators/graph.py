@@ -3,8 +3,8 @@
 Addresses and parcel ids form a bipartite graph (a permit links its address
 to its parcel). Components are found by iterative minimum-label propagation
 with DataFrame joins and aggregates: every round, each parcel takes the
-smallest label of its addresses and each address the smallest label of its
-parcels. Minimum aggregates are computed partially on the map side, so a
+smallest label of its addresses, each address the smallest label of its
+parcels, and then the label of its label (pointer jumping). Minimum aggregates are computed partially on the map side, so a
 parcel shared by very many addresses does not overload one task. Lineage is
 cut with ``checkpoint()`` into the session's checkpoint folder every round,
 so a long-running propagation survives lost executors without recomputing
@@ -21,21 +21,35 @@ from civicflow.session import shared_root
 
 def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
     """``addresses``: one column addrkey (distinct). ``links``: addrkey,
-    prclid (distinct, non-NULL). Returns addrkey, label (the smallest addrkey
-    of its component) and, for parcels, a second frame is not needed: parcel
-    labels are derived from their addresses."""
+    prclid (distinct, non-NULL). Returns addrkey and label, the smallest
+    addrkey of its component.
+
+    Each round propagates the minimum label across parcels and then jumps
+    pointers (an address takes its label's label), which shortens long
+    chains much faster than propagation alone. Labels only decrease and are
+    always addresses of the same component; at the fixpoint every component
+    carries its smallest address."""
     spark = addresses.sparkSession
     shared_root(spark)  # makes sure a checkpoint folder is configured
     labels = addresses.select("addrkey", F.col("addrkey").alias("label")).checkpoint()
     while True:
         parcel_label = links.join(labels, "addrkey").groupBy("prclid").agg(F.min("label").alias("plabel"))
         via_parcels = links.join(parcel_label, "prclid").groupBy("addrkey").agg(F.min("plabel").alias("nlabel"))
+        step = labels.join(via_parcels, "addrkey", "left").select(
+            "addrkey", "label", F.least("label", F.coalesce("nlabel", "label")).alias("l1")
+        )
+        targets = step.select(F.col("addrkey").alias("l1"), F.col("l1").alias("l2"))
         updated = (
-            labels.join(via_parcels, "addrkey", "left")
+            step.join(targets, "l1", "left")
+            .select(
+                "addrkey",
+                F.least("l1", F.coalesce("l2", "l1")).alias("new_label"),
+                "label",
+            )
             .select(
                 "addrkey",
-                F.least("label", F.coalesce("nlabel", "label")).alias("label"),
-                (F.coalesce("nlabel", "label") < F.col("label")).alias("changed"),
+                F.col("new_label").alias("label"),
+                (F.col("new_label") < F.col("label")).alias("changed"),
             )
             .checkpoint()
         )

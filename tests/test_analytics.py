@@ -226,3 +226,24 @@ def test_issuance_turnaround_quantiles(spark, request, which):
         vals = groups[(r.appl_type, r.fiscal_yr)]
         assert r.n == len(vals)
         assert _rank_ok(vals, 0.5, r.p50) and _rank_ok(vals, 0.9, r.p90)
+
+
+def test_components_on_a_long_chain(spark):
+    from civicflow.operators.graph import linked_property_groups
+
+    # A made-up chain of 40 addresses where each consecutive pair shares a
+    # parcel, numbered so that the smallest address sits at the far end,
+    # plus one address with no parcel and a parcel-less permit (NULL).
+    n = 40
+    addrs = [1000 - i for i in range(n)]
+    permits = [(i, f"A{i}", addrs[i], f"P{i}") for i in range(n - 1)] + [
+        (100 + i, f"B{i}", addrs[i + 1], f"P{i}") for i in range(n - 1)
+    ] + [(500, "C0", 7, None)]
+    schema = "apbldgkey long, apno string, addrkey long, prclid string"
+    bldgappl = spark.createDataFrame(permits, schema)
+    caseinfo = spark.createDataFrame([(1, 5000)], "apcasekey long, addrkey long")
+    got = {r.addrkey: (r.group_addrkey, r.group_addresses, r.group_parcels) for r in linked_property_groups(caseinfo, bldgappl).collect()}
+    assert got[7] == (7, 1, 0)
+    assert got[5000] == (5000, 1, 0)
+    for a in addrs:
+        assert got[a] == (min(addrs), n, n - 1)
