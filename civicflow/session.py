@@ -84,8 +84,12 @@ def spread(df):
     parallelism (e.g. a table stored as one large row group), the rows are
     spread round-robin. Large inputs already have many splits, and for them
     this is a no-op."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (e.g. Spark Connect)
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
@@ -97,3 +101,29 @@ def materialize(df):
     the whole lineage."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+#: Session settings recommended for large inputs. Adaptive execution
+#: coalesces small shuffle partitions, splits skewed join partitions (the
+#: case log and status history have very hot keys) and converts joins to
+#: broadcasts only after measuring the real size of a side. Streaming state
+#: lives in RocksDB so that per-key state never has to fit in the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def configure(builder):
+    """Apply CLUSTER_SETTINGS to a ``SparkSession.builder``. Call it before
+    your own ``.config(...)`` calls: later settings win."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
