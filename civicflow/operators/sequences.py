@@ -50,7 +50,8 @@ def trailing_count_and_last(
     probe_ts - lookback <= event_ts <= probe_ts (inclusive bounds), and
     return the tag of the latest such event (ties to the greatest tag).
 
-    Result columns: probe_id, n_events, last_tag.
+    Result columns: probe_id, the key, n_events, last_tag; one row per
+    probe with a non-NULL key and time.
 
     No event-probe pairs are formed: both the upper and the lower bound are
     answered with running counts over the merged, time-ordered stream, split
@@ -106,16 +107,19 @@ def trailing_count_and_last(
     )
     probes_at = stream.filter(~is_ev).join(days, ["_k", "_day"]).select(
         "_pid",
+        "_k",
         "_kind",
         (F.col("_before") + F.col("_run")).alias("_cum"),
         F.coalesce(F.col("_last_in_day"), F.col("_last_before")).alias("_last"),
     )
     res = probes_at.groupBy("_pid").agg(
+        F.first("_k").alias("_key"),
         F.sum(F.when(F.col("_kind") == 2, F.col("_cum")).otherwise(-F.col("_cum"))).alias("n_events"),
         F.max(F.when(F.col("_kind") == 2, F.col("_last._tag"))).alias("_last_tag"),
     )
     return res.select(
         F.col("_pid").alias(probe_id),
+        F.col("_key").alias(key),
         F.col("n_events").cast("long").alias("n_events"),
         F.when(F.col("n_events") > 0, F.col("_last_tag")).alias("last_tag"),
     )

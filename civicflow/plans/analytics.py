@@ -199,10 +199,12 @@ def cases_at_permitted_addresses(spark: SparkSession, tables_dir: str, lookback_
         permits, cases, key="addrkey", event_ts="apdttm", event_tag="apno",
         probe_id="apcasekey", probe_ts="adddttm", lookback_seconds=lookback_days * 86400,
     )
-    return cases.join(counts, "apcasekey", "left").select(
+    # Every case is a probe (its key and time are never NULL), so the counts
+    # already hold one row per case; no join back to the case table.
+    return counts.select(
         "apcasekey",
         "addrkey",
-        F.coalesce("n_events", F.lit(0)).cast("long").alias("permits_before"),
+        F.col("n_events").alias("permits_before"),
         F.col("last_tag").alias("last_permit_apno"),
     )
 
