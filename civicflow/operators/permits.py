@@ -70,38 +70,45 @@ def milestone_interval(
     statuslog: DataFrame,
     start_code: str = START_CODE,
     end_code: str = END_CODE,
+    keep_all: bool = False,
 ) -> DataFrame:
     """Review interval of each issued permit, read from the status log once.
 
     rev_start_ts = earliest start entry; rev_end_ts = latest end entry
     strictly before issuance, else the earliest end entry at or after it.
-    Permits need both codes. Input ``permits`` needs apbldgkey, issdttm; the
-    result has apbldgkey, rev_start_ts, rev_end_ts, end_before_issue.
+    ``permits`` needs apbldgkey and issdttm; all of its columns are carried
+    through (a permit is one row). Permits without both codes are dropped,
+    or kept with NULL interval columns when ``keep_all``. Adds rev_start_ts,
+    rev_end_ts and end_before_issue.
 
     One conditional aggregate replaces the pairwise self-join of the log, so
-    the cost is linear in the log instead of quadratic per permit.
+    the cost is linear in the log instead of quadratic per permit; grouping
+    on the permit's own columns keeps it a hash aggregate and avoids a
+    second pass over the permit table.
     """
     start_key, end_key = T.fold_literal(start_code), T.fold_literal(end_code)
     log = statuslog.filter(F.col("statusdttm").isNotNull()).select(
         F.col("apbldgkey").alias("_k"), T.fold("code").alias("_code"), "statusdttm"
     ).filter(F.col("_code").isin(start_key, end_key))
-    issued = permits.filter(F.col("issdttm").isNotNull()).select("apbldgkey", "issdttm")
-    rows = issued.join(log, F.col("apbldgkey") == F.col("_k"))
+    issued = permits.filter(F.col("issdttm").isNotNull())
+    rows = issued.join(log, F.col("apbldgkey") == F.col("_k"), "left" if keep_all else "inner")
     ts = F.col("statusdttm")
     is_end = F.col("_code") == end_key
-    agg = rows.groupBy("apbldgkey").agg(
+    agg = rows.groupBy(*issued.columns).agg(
         F.min(F.when(F.col("_code") == start_key, ts)).alias("rev_start_ts"),
         F.max(F.when(is_end & (ts < F.col("issdttm")), ts)).alias("_end_before"),
         F.min(F.when(is_end & (ts >= F.col("issdttm")), ts)).alias("_end_after"),
     )
-    return agg.filter(
-        F.col("rev_start_ts").isNotNull()
-        & (F.col("_end_before").isNotNull() | F.col("_end_after").isNotNull())
-    ).select(
-        "apbldgkey",
-        "rev_start_ts",
-        F.coalesce("_end_before", "_end_after").alias("rev_end_ts"),
-        F.col("_end_before").isNotNull().alias("end_before_issue"),
+    valid = F.col("rev_start_ts").isNotNull() & (
+        F.col("_end_before").isNotNull() | F.col("_end_after").isNotNull()
+    )
+    if not keep_all:
+        agg = agg.filter(valid)
+    return agg.select(
+        *issued.columns,
+        F.when(valid, F.col("rev_start_ts")).alias("rev_start_ts"),
+        F.when(valid, F.coalesce("_end_before", "_end_after")).alias("rev_end_ts"),
+        F.when(valid, F.col("_end_before").isNotNull()).alias("end_before_issue"),
     )
 
 

@@ -81,7 +81,7 @@ def milestone_interval(
     t = Tables(spark, tables_dir)
     permits = t.bldgappl.select("apbldgkey", "apno", "issdttm")
     iv = P.milestone_interval(permits, t.bldgstatuslog, start_code, end_code)
-    return iv.join(permits, "apbldgkey").select(
+    return iv.select(
         "apno",
         F.to_date("rev_start_ts").alias("rev_start"),
         F.to_date("rev_end_ts").alias("rev_end"),
@@ -114,8 +114,7 @@ def review_turnaround(
         & F.col("plansubmittal").isNotNull()
         & T.text_ne("plansubmittal", "No Plans Required")
     ).select("apbldgkey", "apno", "apname", "appl_milestone", "apdttm", "issdttm")
-    iv = P.milestone_interval(permits, t.bldgstatuslog)
-    rows = permits.join(iv, "apbldgkey", "left")
+    rows = P.milestone_interval(permits, t.bldgstatuslog, keep_all=True)
     return rows.select(
         "apno",
         "apname",
@@ -134,8 +133,7 @@ def review_turnaround_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     permits = t.bldgappl.filter(F.col("issdttm").isNotNull()).select(
         "apbldgkey", "apno", "apdttm", "issdttm"
     )
-    iv = P.milestone_interval(permits, t.bldgstatuslog)
-    rows = permits.join(iv, "apbldgkey", "left")
+    rows = P.milestone_interval(permits, t.bldgstatuslog, keep_all=True)
     return rows.select(
         "apno",
         P.appl_type().alias("appl_type"),

@@ -63,10 +63,12 @@ def test_models_score_without_python_udfs(spark, small_dir):
         assert op not in plan
 
 
-def test_milestone_interval_reads_the_log_once(spark, small_dir):
-    plan = _plan(permits.milestone_interval(spark, small_dir))
-    scans = [line for line in plan.splitlines() if line.startswith("Location:") and "bldgstatuslog" in line]
-    assert len(scans) == 1, scans
+@pytest.mark.parametrize("job", ["milestone_interval", "review_turnaround", "review_turnaround_exact"])
+def test_milestone_interval_reads_each_table_once(spark, small_dir, job):
+    plan = _plan(getattr(permits, job)(spark, small_dir))
+    for table in ("bldgstatuslog", "bldgappl"):
+        scans = [line for line in plan.splitlines() if line.startswith("Location:") and f"/{table}." in line]
+        assert len(scans) == 1, (table, scans)
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):
