@@ -215,11 +215,13 @@ def linked_property_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.linked_property_groups(t.caseinfo, t.bldgappl)
 
 
-# Sketch sizes (log2 of the number of HLL registers) chosen so that the
-# stated relative error bound is at least 3.5 standard errors (1.04 / sqrt(K)).
+# Sketch sizes (log2 of the number of HLL registers) chosen so that each
+# stated relative error bound is at least 4 standard errors (1.04 / sqrt(K)):
+# 3% at 2^15 (0.57%), 5% at 2^13 (1.15%), 2% at 2^16 (0.41%). Small groups
+# stay in the sketch's exact coupon mode.
 HLL_LGK_3PCT = 15
 HLL_LGK_5PCT = 13
-HLL_LGK_2PCT = 15
+HLL_LGK_2PCT = 16
 
 
 def _hll(col: str, lgk: int):
