@@ -394,3 +394,31 @@ def case_source_mix(
     )
     out = _smallest_spelling(per_spelling, ["label_key"], "src", "src", ["num_cases"])
     return out.select("src", "num_cases")
+
+
+def hearing_outcomes(spark: SparkSession, tables_dir: str, name: str = E.HEARING_NAME) -> DataFrame:
+    """Board hearing results per fiscal year of the case's opening and case
+    type: hearing rows (repeats count) and distinct cases, with results
+    grouped ignoring case and trailing spaces ('' and NULL results are
+    reported as '(none)')."""
+    t = Tables(spark, tables_dir)
+    hearings = t.casehearing.filter(T.text_eq("name", name)).select(
+        "casekey", F.when(T.is_blank("result"), F.lit("(NONE)")).otherwise(T.fold("result")).alias("result")
+    )
+    cases = t.caseinfo.select(
+        "apcasekey", "apdesc", D.fiscal_year(F.to_date("adddttm")).cast("int").alias("fiscal_yr")
+    )
+    rows = hearings.join(cases, F.col("casekey") == F.col("apcasekey"))
+    per_spelling = rows.groupBy("fiscal_yr", T.fold("apdesc").alias("type_key"), "result", "apdesc").agg(
+        F.count(F.lit(1)).alias("hearings"), F.count_distinct("casekey").alias("cases")
+    )
+    out = _smallest_spelling(
+        per_spelling, ["fiscal_yr", "type_key", "result"], "apdesc", "case_type", ["hearings", "cases"]
+    )
+    return out.select(
+        "fiscal_yr",
+        "case_type",
+        F.when(F.col("result") == "(NONE)", F.lit("(none)")).otherwise(F.col("result")).alias("result"),
+        "hearings",
+        "cases",
+    )

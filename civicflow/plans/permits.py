@@ -260,3 +260,29 @@ def review_on_time_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def staff_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staff id to name in both lookup modes."""
     return ST.staff_directory(Tables(spark, tables_dir).staff)
+
+
+def review_cycles(spark: SparkSession, tables_dir: str, start_code: str = P.START_CODE) -> DataFrame:
+    """Rework in plan review: per issued permit, how many times it entered
+    review before issuance (distinct entry times), when it first did, and
+    the Monday-Friday working days from that first review to issuance."""
+    t = Tables(spark, tables_dir)
+    permits = t.bldgappl.filter(F.col("issdttm").isNotNull()).select("apbldgkey", "apno", "issdttm")
+    entries = (
+        t.bldgstatuslog.filter(F.col("statusdttm").isNotNull() & T.text_eq("code", start_code))
+        .select(F.col("apbldgkey").alias("_k"), "statusdttm")
+        .distinct()
+    )
+    rows = permits.join(
+        entries, (F.col("apbldgkey") == F.col("_k")) & (F.col("statusdttm") < F.col("issdttm")), "left"
+    )
+    per = rows.groupBy("apbldgkey", "apno", "issdttm").agg(
+        F.count("statusdttm").alias("review_cycles"), F.min("statusdttm").alias("first_review")
+    )
+    return per.select(
+        "apno",
+        P.appl_type().alias("appl_type"),
+        "review_cycles",
+        "first_review",
+        D.business_days("first_review", "issdttm").alias("wrk_days_review_to_iss"),
+    )

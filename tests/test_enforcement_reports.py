@@ -25,6 +25,7 @@ NO_AS_OF = {
     "log_source_hints": P.log_source_hints,
     "case_source_labels": P.case_source_labels,
     "case_source_mix": P.case_source_mix,
+    "hearing_outcomes": P.hearing_outcomes,
 }
 
 

@@ -23,6 +23,7 @@ NO_AS_OF = {
     "permit_status_dwell": P.permit_status_dwell,
     "review_on_time_rate": P.review_on_time_rate,
     "staff_directory": P.staff_directory,
+    "review_cycles": P.review_cycles,
 }
 
 

@@ -14,12 +14,12 @@ LAZY_JOBS = {
     **{n: getattr(enforcement, n) for n in [
         "case_inspection_monthly", "case_source_mix", "violation_inspection_monthly", "violation_cases_monthly",
         "failed_code_ranking", "residential_violations", "first_inspection", "case_inspection_lag", "hearing_cases",
-        "log_source_hints", "case_source_labels", "case_violation_groups", "fiscal_period_cases", "residential_cases",
+        "log_source_hints", "case_source_labels", "case_violation_groups", "fiscal_period_cases", "residential_cases", "hearing_outcomes",
     ]},
     **{n: getattr(permits, n) for n in [
         "open_permit_reviews", "review_turnaround", "milestone_interval", "review_turnaround_exact",
         "permit_classify", "permit_flag_precedence", "address_parcel", "permit_issuance_monthly",
-        "permit_status_dwell", "review_backlog_by_dept", "reviewer_workload", "review_on_time_rate", "staff_directory",
+        "permit_status_dwell", "review_backlog_by_dept", "reviewer_workload", "review_on_time_rate", "staff_directory", "review_cycles",
     ]},
     **{n: getattr(productivity, n) for n in [
         "noc_approvals_by_staff_month", "license_completions_by_tech_month", "approvals_by_weekday_hour",
