@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicflow.session import job_folder, path_tag
 from civicflow.sources import census as CS
 from civicflow.sources import sinks
 from civicflow.sources.tables import Tables
@@ -94,3 +95,28 @@ def census_county_population(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.sum(values[2]), F.lit(0)).cast("long").alias("female_pop"),
         F.sum(skipped).cast("long").alias("skipped_values"),
     )
+
+
+def census_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flattened data rows of every accepted response (all states and
+    counties): payload id, row position and the requested columns."""
+    return CS.accepted_rows(Tables(spark, tables_dir).census_payloads)
+
+
+def census_block_groups_export(
+    spark: SparkSession, tables_dir: str, csv_path: str | None = None, **selection
+) -> DataFrame:
+    """Write the block-group extract as CSV (header row, values as text) and
+    return the file contents as read back. ``csv_path`` defaults to a folder
+    under the shared root keyed by the input folder."""
+    csv_path = csv_path or job_folder(spark, "exports", path_tag(tables_dir), "acs_block_groups_csv")
+    rows = census_block_groups(spark, tables_dir, **selection)
+    sinks.csv_sink(rows, csv_path)
+    return (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .schema(rows.schema)
+        .csv(csv_path)
+    )

@@ -166,3 +166,22 @@ def test_csv_sink_keeps_quotes_and_spaces(spark, tmp_path):
     ).csv(out)
     assert sorted(r.s for r in back.collect()) == sorted(["a \"q\" ", " lead"])
     assert os.path.isdir(out)
+
+
+def test_export_reads_back_the_extract(spark, payloads, tmp_path):
+    folder = tmp_path / "landed3"
+    folder.mkdir()
+    payloads.write.parquet(str(folder / "census_payloads.parquet"))
+    out = str(tmp_path / "export")
+    back = C.census_block_groups_export(spark, str(folder), csv_path=out)
+    expected = C.census_block_groups(spark, str(folder))
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_landed_rows_cover_all_counties(payloads, spark, tmp_path):
+    folder = tmp_path / "landed4"
+    folder.mkdir()
+    payloads.write.parquet(str(folder / "census_payloads.parquet"))
+    rows = C.census_landed_rows(spark, str(folder))
+    assert {r.county for r in rows.collect()} == {"095", "011"}
+    assert rows.count() == 7
