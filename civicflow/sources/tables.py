@@ -57,8 +57,18 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder laid out as ``<tables_dir>/<name>.parquet``."""
+    """Read one table.
+
+    ``tables_dir`` is either a folder laid out as ``<tables_dir>/<name>.parquet``
+    or ``"catalog:<database>"`` for tables registered in the session catalog
+    (for example the bucketed copies written by ``layout.write_bucketed``)."""
+    if tables_dir.startswith(CATALOG_PREFIX):
+        database = tables_dir[len(CATALOG_PREFIX):]
+        return spark.table(f"{database}.{name}").select(*schema_of(name).fieldNames())
     return spark.read.schema(schema_of(name)).parquet(table_path(tables_dir, name))
 
 
