@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from civicflow.session import job_folder, path_tag
-from civicflow.sources.tables import schema_of
+from civicflow.sources.tables import CATALOG_PREFIX, schema_of
 
 
 def table_stream(
@@ -24,12 +24,16 @@ def table_stream(
     ``source`` may name any folder (or glob) of Parquet files with the
     table's schema; by default it is ``<tables_dir>/<name>.parquet``, matched
     through an exact one-name glob so that it works whether that path is a
-    single file or a folder of part files."""
-    path = source or f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
-    reader = spark.readStream.schema(schema_of(name))
+    single file or a folder of part files. A ``catalog:<database>`` location
+    streams the catalog table of that name."""
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if source is None and tables_dir.startswith(CATALOG_PREFIX):
+        table = f"{tables_dir[len(CATALOG_PREFIX):]}.{name}"
+        return reader.table(table).select(*schema_of(name).fieldNames())
+    path = source or f"{tables_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+    return reader.schema(schema_of(name)).parquet(path)
 
 
 def locations(spark: SparkSession, tables_dir: str, job: str, checkpoint: str | None, target: str | None):

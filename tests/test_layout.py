@@ -41,3 +41,12 @@ def test_bucketed_tables_same_rows_fewer_shuffles(spark, small_dir, bucketed, jo
 
 def test_permit_reports_read_catalog_tables(spark, small_dir, bucketed):
     assert_same_rows(permits.review_turnaround_exact(spark, bucketed), permits.review_turnaround_exact(spark, small_dir).toPandas())
+
+
+def test_streams_read_catalog_tables(spark, small_dir, bucketed, tmp_path):
+    from civicflow.plans import reference_sql
+    from civicflow.streaming import jobs as J
+    from tests.compare import duck
+
+    got = J.stream_case_intake_monthly(spark, bucketed, checkpoint=str(tmp_path / "c"), target=str(tmp_path / "t"))
+    assert_same_rows(got, duck(small_dir, reference_sql("stream_case_intake_monthly")))
