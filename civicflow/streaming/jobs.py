@@ -77,12 +77,40 @@ def stream_open_review_backlog(
 CURRENT_STATUS_SCHEMA = "apbldgkey bigint, code string, statusdttm timestamp_ntz"
 
 
+def _latest(df: DataFrame) -> DataFrame:
+    latest = df.groupBy("apbldgkey").agg(F.max(F.struct("statusdttm", "code")).alias("l"))
+    return latest.select("apbldgkey", F.col("l.code").alias("code"), F.col("l.statusdttm").alias("statusdttm"))
+
+
+def _newest_base(spark: SparkSession, target: str):
+    bases = R.read_or_empty(spark, f"{target}/base", CURRENT_STATUS_SCHEMA + ", upto long")
+    row = bases.agg(F.max("upto").alias("upto")).first()
+    return row.upto
+
+
 def current_status_table(spark: SparkSession, target: str) -> DataFrame:
-    """The current-status table: the newest entry per permit over every
-    upsert batch written so far (ties to the greatest code)."""
+    """The current-status table: the newest entry per permit over the latest
+    compacted base (if any) and every upsert batch written after it (ties to
+    the greatest code). Older change sets are skipped by partition pruning."""
+    upto = _newest_base(spark, target)
     changes = R.read_or_empty(spark, f"{target}/changes", CURRENT_STATUS_SCHEMA + ", batch long")
-    latest = changes.groupBy("apbldgkey").agg(F.max(F.struct("statusdttm", "code")).alias("l"))
-    return latest.select("apbldgkey", F.col("l.code").alias("code"), F.col("l.statusdttm").alias("statusdttm"))
+    if upto is None:
+        return _latest(changes.drop("batch"))
+    base = spark.read.parquet(f"{target}/base").filter(F.col("upto") == upto).drop("upto")
+    newer = changes.filter(F.col("batch") > upto).drop("batch")
+    return _latest(base.unionByName(newer))
+
+
+def compact_current_status(spark: SparkSession, target: str) -> int | None:
+    """Fold the change sets into a new base snapshot (``base/upto=<batch>``)
+    so later reads touch only the base and newer change sets. Nothing is
+    deleted. Returns the last batch folded in (None when there is none)."""
+    changes = R.read_or_empty(spark, f"{target}/changes", CURRENT_STATUS_SCHEMA + ", batch long")
+    last = changes.agg(F.max("batch").alias("b")).first().b
+    if last is None or last == _newest_base(spark, target):
+        return last
+    current_status_table(spark, target).write.mode("overwrite").parquet(f"{target}/base/upto={last}")
+    return last
 
 
 def stream_permit_current_status(
@@ -92,6 +120,7 @@ def stream_permit_current_status(
     target: str | None = None,
     max_files_per_trigger: int | None = None,
     source: str | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Keep a current-status table per permit up to date from arriving status
     entries, tolerating out-of-order arrival.
@@ -101,7 +130,9 @@ def stream_permit_current_status(
     batch is replayed). Reading the table keeps, per permit, the newest entry
     of all change sets, so an older entry arriving later never replaces a
     newer one. No streaming state is kept, so the job does not hold one row
-    per permit in memory."""
+    per permit in memory. After a run that added ``compact_every`` or more
+    change sets since the last base, the table is compacted into a new
+    base."""
     cp, out = R.locations(spark, tables_dir, "stream_permit_current_status", checkpoint, target)
     entries = R.table_stream(spark, tables_dir, "bldgstatuslog", max_files_per_trigger, source).filter(
         F.col("statusdttm").isNotNull()
@@ -114,4 +145,10 @@ def stream_permit_current_status(
         ).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
 
     R.run_available(entries, "append", upsert, cp, "permit_current_status")
+    if compact_every and compact_every > 0:
+        changes = R.read_or_empty(spark, f"{out}/changes", CURRENT_STATUS_SCHEMA + ", batch long")
+        last = changes.agg(F.max("batch").alias("b")).first().b
+        upto = _newest_base(spark, out)
+        if last is not None and last - (upto if upto is not None else -1) >= compact_every:
+            compact_current_status(spark, out)
     return current_status_table(spark, out)

@@ -63,3 +63,22 @@ def test_stream_restart_matches_batch(spark, request, tmp_path, which, name):
 def test_default_stream_reads_the_table_file(spark, small_dir, tmp_path):
     got = J.stream_open_review_backlog(spark, small_dir, checkpoint=str(tmp_path / "c"), target=str(tmp_path / "t"))
     assert_same_rows(got, duck(small_dir, reference_sql("stream_open_review_backlog")))
+
+
+def test_compaction_keeps_the_same_table(spark, small_dir, tmp_path):
+    d = small_dir
+    staged = _split(os.path.join(d, "bldgstatuslog.parquet"), str(tmp_path / "all"), 6, "statusdttm")
+    source = tmp_path / "arriving"
+    source.mkdir()
+    cp, target = str(tmp_path / "cp"), str(tmp_path / "table")
+    expected = duck(d, reference_sql("stream_permit_current_status"))
+    for i, f in enumerate(staged):
+        shutil.copy(f, source)
+        # compact after every run with at least two new change sets
+        got = J.stream_permit_current_status(
+            spark, d, checkpoint=cp, target=target, max_files_per_trigger=1, source=str(source), compact_every=2
+        )
+    assert os.path.isdir(os.path.join(target, "base"))
+    assert_same_rows(got, expected)
+    assert J.compact_current_status(spark, target) is not None
+    assert_same_rows(J.current_status_table(spark, target), expected)
