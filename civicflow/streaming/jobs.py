@@ -144,11 +144,9 @@ def stream_permit_current_status(
             "apbldgkey", F.col("l.code").alias("code"), F.col("l.statusdttm").alias("statusdttm")
         ).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
 
-    R.run_available(entries, "append", upsert, cp, "permit_current_status")
-    if compact_every and compact_every > 0:
-        changes = R.read_or_empty(spark, f"{out}/changes", CURRENT_STATUS_SCHEMA + ", batch long")
-        last = changes.agg(F.max("batch").alias("b")).first().b
+    last = R.run_available(entries, "append", upsert, cp, "permit_current_status")
+    if compact_every and last is not None and last + 1 >= compact_every:
         upto = _newest_base(spark, out)
-        if last is not None and last - (upto if upto is not None else -1) >= compact_every:
+        if last - (upto if upto is not None else -1) >= compact_every:
             compact_current_status(spark, out)
     return current_status_table(spark, out)

@@ -47,8 +47,9 @@ def run_available(
     write_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     name: str,
-) -> None:
-    """Process all data available now in micro-batches, then stop."""
+) -> int | None:
+    """Process all data available now in micro-batches, then stop. Returns
+    the id of the last batch this run processed (None when none ran)."""
     query = (
         df.writeStream.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
         .outputMode(output_mode)
@@ -58,6 +59,8 @@ def run_available(
         .start()
     )
     query.awaitTermination()
+    batches = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]
+    return max(batches) if batches else None
 
 
 def overwrite_to(target: str) -> Callable[[DataFrame, int], None]:
