@@ -168,19 +168,15 @@ def case_log_keyword_search(
     matches, and the per-(case, phrase) counts are combined map-side, so busy
     cases do not concentrate raw rows in one task."""
     t = Tables(spark, tables_dir)
-    wanted = F.array(*[F.lit(p) for p in phrases])
-    lowered = [p.lower() for p in phrases]
-    hits = t.caselog.filter(F.col("comments").isNotNull()).select(
-        "apcasekey",
-        F.filter(
-            F.arrays_zip(wanted.alias("p"), F.array(*[F.lit(p) for p in lowered]).alias("q")),
-            lambda z: F.lower(F.col("comments")).contains(z["q"]),
-        ).alias("m"),
-    )
+    text = F.lower(F.col("comments"))
+    # One CASE per phrase over the lower-cased comment (computed once per row
+    # by common-subexpression elimination); non-matches drop out.
+    matched = F.array_compact(F.array(*[F.when(text.contains(p.lower()), F.lit(p)) for p in phrases]))
+    hits = t.caselog.filter(F.col("comments").isNotNull()).select("apcasekey", matched.alias("m"))
     return (
         hits.filter(F.size("m") > 0)
-        .select("apcasekey", F.explode("m").alias("z"))
-        .groupBy("apcasekey", F.col("z.p").alias("phrase"))
+        .select("apcasekey", F.explode("m").alias("phrase"))
+        .groupBy("apcasekey", "phrase")
         .agg(F.count(F.lit(1)).alias("matching_rows"))
     )
 
