@@ -85,6 +85,11 @@ def case_source_predictions(caseinfo: DataFrame, caselog: DataFrame) -> DataFram
     # Labels are the few distinct recorded sources: a tiny, bounded list.
     summary = sorted(label_stats.join(totals, "label", "left").collect(), key=lambda r: r.label)
     n_train = sum(r.docs for r in summary)
+    if n_train == 0:  # nothing to learn from: every prediction is unknown
+        return cases.select(
+            "apcasekey", "src", "label", F.lit(None).cast("string").alias("predicted"),
+            F.lit(None).cast("double").alias("probability"), "split",
+        )
     labels = [r.label for r in summary]
     prior = {r.label: math.log(r.docs / n_train) for r in summary}
     unseen = {r.label: math.log(NB_ALPHA / ((r.total or 0) + NB_ALPHA * NB_BUCKETS)) for r in summary}

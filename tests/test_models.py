@@ -101,3 +101,15 @@ def test_review_delay_separates_planted_departments(spark, planted):
             assert r.p_late == 1.0
         elif r.dept == "SLOW":
             assert r.predicted_late
+
+
+def test_source_classifier_without_recorded_sources(spark, tmp_path):
+    folder = str(tmp_path / "unlabelled")
+    opened = dt.datetime(2024, 1, 1)
+    write_tables(spark, folder, {
+        "caseinfo": [(1, "CE-1", 1, "Lot Cleaning", 5, opened, opened, None, None, None, None),
+                     (2, "CE-2", 1, "Lot Cleaning", 5, opened, opened, " ", None, None, None)],
+        "caselog": [(1, "Note", "made-up note text")],
+    })
+    rows = M.case_source_classifier(spark, folder).collect()
+    assert len(rows) == 2 and all(r.predicted_source is None and r.split == "unlabelled" for r in rows)
