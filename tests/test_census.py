@@ -185,3 +185,24 @@ def test_landed_rows_cover_all_counties(payloads, spark, tmp_path):
     rows = C.census_landed_rows(spark, str(folder))
     assert {r.county for r in rows.collect()} == {"095", "011"}
     assert rows.count() == 7
+
+
+@pytest.mark.parametrize("name", ["census_payload_rejects", "census_header_catalog", "census_county_population"])
+def test_census_reports_match_sql(spark, payloads, tmp_path, name):
+    from civicflow.plans import reference_sql
+    from tests.compare import assert_same_rows, duck
+
+    folder = tmp_path / "landed_sql"
+    folder.mkdir()
+    payloads.write.parquet(str(folder / "census_payloads.parquet"))
+    assert_same_rows(getattr(C, name)(spark, str(folder)), duck(str(folder), reference_sql(name)))
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+@pytest.mark.parametrize("name", ["census_payload_rejects", "census_header_catalog", "census_county_population"])
+def test_census_reports_match_sql_on_tables(spark, request, which, name):
+    from civicflow.plans import reference_sql
+    from tests.compare import assert_same_rows, duck
+
+    d = request.getfixturevalue(which)
+    assert_same_rows(getattr(C, name)(spark, d), duck(d, reference_sql(name)))
