@@ -247,3 +247,9 @@ def test_components_on_a_long_chain(spark):
     assert got[5000] == (5000, 1, 0)
     for a in addrs:
         assert got[a] == (min(addrs), n, n - 1)
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+def test_linked_property_groups_match_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    assert_same_rows(A.linked_property_groups(spark, d), duck(d, reference_sql("linked_property_groups")))

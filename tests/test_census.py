@@ -206,3 +206,13 @@ def test_census_reports_match_sql_on_tables(spark, request, which, name):
 
     d = request.getfixturevalue(which)
     assert_same_rows(getattr(C, name)(spark, d), duck(d, reference_sql(name)))
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+@pytest.mark.parametrize("name", ["census_landed_rows", "census_block_groups"])
+def test_census_rows_match_sql(spark, request, which, name):
+    from civicflow.plans import reference_sql
+    from tests.compare import assert_same_rows, duck
+
+    d = request.getfixturevalue(which)
+    assert_same_rows(getattr(C, name)(spark, d), duck(d, reference_sql(name)))

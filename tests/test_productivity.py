@@ -71,3 +71,12 @@ def test_license_completions_written_latest_first(spark, small_dir, scratch_dir)
     stored = _stored_in_file_order(target)
     dates = list(stored["date"])
     assert dates == sorted(dates, reverse=True)
+
+
+@pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
+def test_refresh_counts_match_sql(spark, request, which, scratch_dir):
+    import os
+
+    d = request.getfixturevalue(which)
+    out = P.refresh_productivity(spark, d, as_of=AS_OF, target=os.path.join(scratch_dir, f"refresh_sql_{which}"))
+    assert_same_rows(out, duck(d, reference_sql("refresh_productivity", AS_OF)))
