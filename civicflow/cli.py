@@ -6,7 +6,7 @@
 
 ``run`` executes one job over the tables location (a folder or
 ``catalog:<database>``) and, with ``--out``, replaces that Parquet folder
-with the result. Jobs that maintain their own tables (snapshots, streams,
+with the result. Streaming jobs given ``--every "1 minute"`` keep running. Jobs that maintain their own tables (snapshots, streams,
 the productivity refresh) write them as part of running.
 """
 
@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--tables", required=True, help="tables folder or catalog:<database>")
     run.add_argument("--out", help="Parquet folder to replace with the result")
     run.add_argument("--as-of", help="report time, e.g. '2025-07-01 06:00:00'")
+    run.add_argument("--every", help="streaming jobs: keep running on this trigger, e.g. '1 minute'")
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -58,6 +59,9 @@ def main(argv: list[str] | None = None) -> int:
     kwargs = {}
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
+    if args.every and "every" in inspect.signature(fn).parameters:
+        fn(spark, args.tables, every=args.every, **kwargs).awaitTermination()
+        return 0
     result = fn(spark, args.tables, **kwargs)
     if not isinstance(result, DataFrame):
         print(result)

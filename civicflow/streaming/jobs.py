@@ -1,4 +1,10 @@
-"""The streaming jobs."""
+"""The streaming jobs.
+
+Each job, called without ``every``, processes everything that has arrived
+and returns its maintained table. Called with ``every`` (e.g. "1 minute") it
+keeps running on that processing-time trigger and returns the running
+StreamingQuery; the maintained table is then read from ``target``.
+"""
 
 from __future__ import annotations
 
@@ -18,7 +24,8 @@ def stream_case_intake_monthly(
     target: str | None = None,
     max_files_per_trigger: int | None = None,
     source: str | None = None,
-) -> DataFrame:
+    every: str | None = None,
+):
     """Monthly case intake per case type, maintained as case rows arrive.
 
     No watermark is used on purpose: migrated legacy rows may arrive years
@@ -31,7 +38,9 @@ def stream_case_intake_monthly(
         F.month(F.to_date("adddttm")).cast("int").alias("month"),
         F.col("apdesc").alias("case_type"),
     ).agg(F.count(F.lit(1)).alias("num_cases"))
-    R.run_available(counts, "complete", R.overwrite_to(out), cp, "case_intake")
+    query = R.run_stream(counts, "complete", R.overwrite_to(out), cp, "case_intake", every)
+    if every:
+        return query
     return R.read_or_empty(spark, out, "cal_yr int, month int, case_type string, num_cases bigint")
 
 
@@ -42,7 +51,8 @@ def stream_action_request_sources(
     target: str | None = None,
     max_files_per_trigger: int | None = None,
     source: str | None = None,
-) -> DataFrame:
+    every: str | None = None,
+):
     """Running counts of action-request log rows by the source their comment
     states (Staff, Citizen, Referral, Anonymous, or '')."""
     cp, out = R.locations(spark, tables_dir, "stream_action_request_sources", checkpoint, target)
@@ -51,7 +61,9 @@ def stream_action_request_sources(
         T.source_label(T.request_hint("comments"), F.lit("")).alias("label")
     )
     counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
-    R.run_available(counts, "complete", R.overwrite_to(out), cp, "action_request_sources")
+    query = R.run_stream(counts, "complete", R.overwrite_to(out), cp, "action_request_sources", every)
+    if every:
+        return query
     return R.read_or_empty(spark, out, "label string, rows bigint")
 
 
@@ -62,7 +74,8 @@ def stream_open_review_backlog(
     target: str | None = None,
     max_files_per_trigger: int | None = None,
     source: str | None = None,
-) -> DataFrame:
+    every: str | None = None,
+):
     """Live count of open relevant plan reviews and oldest due time per
     department."""
     cp, out = R.locations(spark, tables_dir, "stream_open_review_backlog", checkpoint, target)
@@ -70,7 +83,9 @@ def stream_open_review_backlog(
     backlog = P.open_reviews(reviews).groupBy("dept").agg(
         F.count(F.lit(1)).alias("open_reviews"), F.min("suspdt").alias("oldest_due")
     )
-    R.run_available(backlog, "complete", R.overwrite_to(out), cp, "open_review_backlog")
+    query = R.run_stream(backlog, "complete", R.overwrite_to(out), cp, "open_review_backlog", every)
+    if every:
+        return query
     return R.read_or_empty(spark, out, "dept string, open_reviews bigint, oldest_due timestamp_ntz")
 
 
@@ -121,7 +136,8 @@ def stream_permit_current_status(
     max_files_per_trigger: int | None = None,
     source: str | None = None,
     compact_every: int = 50,
-) -> DataFrame:
+    every: str | None = None,
+):
     """Keep a current-status table per permit up to date from arriving status
     entries, tolerating out-of-order arrival.
 
@@ -130,9 +146,11 @@ def stream_permit_current_status(
     batch is replayed). Reading the table keeps, per permit, the newest entry
     of all change sets, so an older entry arriving later never replaces a
     newer one. No streaming state is kept, so the job does not hold one row
-    per permit in memory. After a run that added ``compact_every`` or more
-    change sets since the last base, the table is compacted into a new
-    base."""
+    per permit in memory. Every ``compact_every`` batches the change sets
+    are folded into a new base (see ``compact_current_status``).
+
+    With ``every`` the job keeps running on that trigger and returns the
+    StreamingQuery; ``current_status_table(spark, target)`` reads the table."""
     cp, out = R.locations(spark, tables_dir, "stream_permit_current_status", checkpoint, target)
     entries = R.table_stream(spark, tables_dir, "bldgstatuslog", max_files_per_trigger, source).filter(
         F.col("statusdttm").isNotNull()
@@ -143,10 +161,10 @@ def stream_permit_current_status(
         newest.select(
             "apbldgkey", F.col("l.code").alias("code"), F.col("l.statusdttm").alias("statusdttm")
         ).write.mode("overwrite").parquet(f"{out}/changes/batch={batch_id}")
-
-    last = R.run_available(entries, "append", upsert, cp, "permit_current_status")
-    if compact_every and last is not None and last + 1 >= compact_every:
-        upto = _newest_base(spark, out)
-        if last - (upto if upto is not None else -1) >= compact_every:
+        if compact_every and (batch_id + 1) % compact_every == 0:
             compact_current_status(spark, out)
+
+    query = R.run_stream(entries, "append", upsert, cp, "permit_current_status", every)
+    if every:
+        return query
     return current_status_table(spark, out)

@@ -41,23 +41,29 @@ def locations(spark: SparkSession, tables_dir: str, job: str, checkpoint: str |
     return checkpoint or f"{base}/checkpoint", target or f"{base}/table"
 
 
-def run_available(
+def run_stream(
     df: DataFrame,
     output_mode: str,
     write_batch: Callable[[DataFrame, int], None],
     checkpoint: str,
     name: str,
-) -> int | None:
-    """Process all data available now in micro-batches, then stop. Returns
-    the id of the last batch this run processed (None when none ran)."""
-    query = (
+    every: str | None = None,
+):
+    """Start the streaming query.
+
+    Without ``every`` it processes all data available now in micro-batches,
+    stops, and returns the id of the last batch this run processed (None
+    when none ran). With ``every`` (e.g. "1 minute") it keeps running on a
+    processing-time trigger and the running StreamingQuery is returned."""
+    writer = (
         df.writeStream.queryName(f"{name}_{abs(hash(checkpoint)) % 10**8}")
         .outputMode(output_mode)
         .foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
     )
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     batches = [p["batchId"] for p in query.recentProgress if p.get("numInputRows", 0) > 0]
     return max(batches) if batches else None

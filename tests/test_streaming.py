@@ -74,7 +74,7 @@ def test_compaction_keeps_the_same_table(spark, small_dir, tmp_path):
     expected = duck(d, reference_sql("stream_permit_current_status"))
     for i, f in enumerate(staged):
         shutil.copy(f, source)
-        # compact after every run with at least two new change sets
+        # fold the change sets into a new base every two batches
         got = J.stream_permit_current_status(
             spark, d, checkpoint=cp, target=target, max_files_per_trigger=1, source=str(source), compact_every=2
         )
@@ -82,3 +82,20 @@ def test_compaction_keeps_the_same_table(spark, small_dir, tmp_path):
     assert_same_rows(got, expected)
     assert J.compact_current_status(spark, target) is not None
     assert_same_rows(J.current_status_table(spark, target), expected)
+
+
+def test_continuous_trigger_keeps_the_table_current(spark, small_dir, tmp_path):
+    staged = _split(os.path.join(small_dir, "bldgreview.parquet"), str(tmp_path / "all"), 3, None)
+    source = tmp_path / "arriving"
+    source.mkdir()
+    target = str(tmp_path / "table")
+    query = J.stream_open_review_backlog(
+        spark, small_dir, checkpoint=str(tmp_path / "cp"), target=target, source=str(source), every="1 second"
+    )
+    try:
+        for f in staged:
+            shutil.copy(f, source)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(spark.read.parquet(target), duck(small_dir, reference_sql("stream_open_review_backlog")))
