@@ -93,7 +93,9 @@ def trailing_count_and_last(
         }
     )
 
-    # Level 2: events and latest event of all earlier days of the key.
+    # Level 2: events and latest event of all earlier days of the key. The
+    # per-day totals are partially aggregated before their shuffle, so this
+    # branch moves one small row per (key, day) and task, not the stream.
     days = stream.groupBy("_k", "_day").agg(
         F.sum(F.when(is_ev, 1).otherwise(0)).alias("_day_events"),
         F.max(F.when(is_ev, F.struct("_t", "_tag"))).alias("_day_last"),
