@@ -4,11 +4,12 @@ Addresses and parcel ids form a bipartite graph (a permit links its address
 to its parcel). Components are found by iterative minimum-label propagation
 with DataFrame joins and aggregates: every round, each parcel takes the
 smallest label of its addresses, each address the smallest label of its
-parcels, and then the label of its label (pointer jumping). Minimum aggregates are computed partially on the map side, so a
-parcel shared by very many addresses does not overload one task. Lineage is
-cut with ``checkpoint()`` into the session's checkpoint folder every round,
-so a long-running propagation survives lost executors without recomputing
-from the start.
+parcels, and then the label of its label (pointer jumping). Minimum
+aggregates are computed partially on the map side, so a parcel shared by
+very many addresses does not overload one task. Every round's labels are
+written to the shared folder and read back, which cuts the lineage: a
+long-running propagation survives lost executors without recomputing from
+the start.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civicflow.session import shared_root
+from civicflow.session import materialize
 
 
 def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
@@ -29,9 +30,7 @@ def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
     chains much faster than propagation alone. Labels only decrease and are
     always addresses of the same component; at the fixpoint every component
     carries its smallest address."""
-    spark = addresses.sparkSession
-    shared_root(spark)  # makes sure a checkpoint folder is configured
-    labels = addresses.select("addrkey", F.col("addrkey").alias("label")).checkpoint()
+    labels = materialize(addresses.select("addrkey", F.col("addrkey").alias("label")), "components")
     while True:
         parcel_label = links.join(labels, "addrkey").groupBy("prclid").agg(F.min("label").alias("plabel"))
         via_parcels = links.join(parcel_label, "prclid").groupBy("addrkey").agg(F.min("plabel").alias("nlabel"))
@@ -51,8 +50,8 @@ def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
                 F.col("new_label").alias("label"),
                 (F.col("new_label") < F.col("label")).alias("changed"),
             )
-            .checkpoint()
         )
+        updated = materialize(updated, "components")
         if updated.filter("changed").limit(1).count() == 0:
             return updated.drop("changed")
         labels = updated.drop("changed")

@@ -94,13 +94,18 @@ def spread(df):
     return df
 
 
-def materialize(df):
-    """Write ``df`` once to the shared checkpoint folder and return a frame
-    reading it back, so that multi-pass work (model fitting, scoring) does
-    not recompute its inputs, and lost executors do not force a replay of
-    the whole lineage."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df, name: str = "work"):
+    """Write ``df`` once as Parquet to a fresh folder under the shared root
+    and return a frame reading it back.
+
+    Multi-pass work (model fitting, iterative propagation) then reads its
+    inputs instead of recomputing them, and lost executors never force a
+    replay of the whole lineage. Unlike ``checkpoint()`` on an unpersisted
+    frame, the plan is computed once."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, "work", name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 #: Session settings recommended for large inputs. Adaptive execution
