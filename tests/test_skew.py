@@ -55,6 +55,6 @@ def test_hot_case_join_is_split_and_whole(spark, tmp_path):
             else:
                 spark.conf.set(k, v)
     assert len(rows) == 300000  # nothing dropped or capped
-    expected_hot = sum(1 for i in range(300000) if (i % 3 == 0 and hot) or (i % 3 != 0 and i % 20000 == hot))
+    expected_hot = sum(1 for i in range(300000) if i % 3 == 0 or i % 20000 == hot)
     assert sum(1 for r in rows if r.apno == f"CE-{hot}") == expected_hot
     assert "isFinalPlan=true" in plan and "AQEShuffleRead skewed" in plan
