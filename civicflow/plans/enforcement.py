@@ -362,8 +362,9 @@ def case_source_mix(
 
     A case contributes one row per hint (when its case date lies in [lo, hi))
     or one row without hints, so a case with two hints counts twice even when
-    its source is recorded. Hints are pre-counted per (case, label) before
-    the join, which keeps hot cases from dominating the shuffle."""
+    its source is recorded. Hints are pre-counted into one row per case (a
+    count per label) before the join: hot cases collapse map-side, and the
+    join reuses the count's partitioning on the case key."""
     t = Tables(spark, tables_dir)
     cases = t.caseinfo.filter(C.fiscal_range("adddttm", first_fy)).select(
         "apcasekey", "src", "casedttm"
