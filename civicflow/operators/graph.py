@@ -1,15 +1,17 @@
 """Connected components of the address-parcel graph.
 
 Addresses and parcel ids form a bipartite graph (a permit links its address
-to its parcel). Components are found by iterative minimum-label propagation
-with DataFrame joins and aggregates: every round, each parcel takes the
-smallest label of its addresses, each address the smallest label of its
-parcels, and then the label of its label (pointer jumping). Minimum
-aggregates are computed partially on the map side, so a parcel shared by
-very many addresses does not overload one task. Every round's labels are
-written to the shared folder and read back, which cuts the lineage: a
-long-running propagation survives lost executors without recomputing from
-the start.
+to its parcel). Each parcel is first contracted into a star around its
+smallest address (one edge per link, never all pairs of a parcel's
+addresses), which leaves a graph on addresses alone. Components are then
+found with the alternating large-star / small-star algorithm (Kiveris et
+al., "Connected Components in MapReduce and Beyond", 2014), which needs
+O(log^2 n) rounds in the worst case and very few in practice. Every step is
+a DataFrame aggregate and join; minimum aggregates combine on the map side,
+so a node of very high degree does not overload one task. Each round's edge
+set is written to the shared folder and read back, which cuts the lineage:
+a long-running computation survives lost executors without recomputing
+from the start.
 """
 
 from __future__ import annotations
@@ -20,41 +22,57 @@ from pyspark.sql import functions as F
 from civicflow.session import materialize
 
 
+def _undirected(edges: DataFrame) -> DataFrame:
+    """Both directions of every edge, without self loops or repeats."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.filter(F.col("u") != F.col("v")).distinct()
+
+
+def _min_neighbour(edges: DataFrame) -> DataFrame:
+    """m(u) = the smallest of u and its neighbours."""
+    return edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Connect every larger neighbour v of u to m(u)."""
+    m = _min_neighbour(edges)
+    return _undirected(
+        edges.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    )
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Connect u and every smaller neighbour of u to the smallest of them."""
+    smaller = edges.filter(F.col("v") < F.col("u"))
+    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    moved = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    centre = m.select("u", F.col("m").alias("v"))
+    return _undirected(moved.unionByName(centre))
+
+
 def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
     """``addresses``: one column addrkey (distinct). ``links``: addrkey,
     prclid (distinct, non-NULL). Returns addrkey and label, the smallest
-    addrkey of its component.
-
-    Each round propagates the minimum label across parcels and then jumps
-    pointers (an address takes its label's label), which shortens long
-    chains much faster than propagation alone. Labels only decrease and are
-    always addresses of the same component; at the fixpoint every component
-    carries its smallest address."""
-    labels = materialize(addresses.select("addrkey", F.col("addrkey").alias("label")), "components")
+    addrkey of its component."""
+    centre = links.groupBy("prclid").agg(F.min("addrkey").alias("c"))
+    stars = links.join(centre, "prclid").select(F.col("addrkey").alias("u"), F.col("c").alias("v"))
+    edges = materialize(_undirected(stars), "components")
     while True:
-        parcel_label = links.join(labels, "addrkey").groupBy("prclid").agg(F.min("label").alias("plabel"))
-        via_parcels = links.join(parcel_label, "prclid").groupBy("addrkey").agg(F.min("plabel").alias("nlabel"))
-        step = labels.join(via_parcels, "addrkey", "left").select(
-            "addrkey", "label", F.least("label", F.coalesce("nlabel", "label")).alias("l1")
+        m = _min_neighbour(edges)
+        # Stop when every edge joins nodes with the same m: m is then constant
+        # on each component and equals its smallest node.
+        pending = (
+            edges.join(m, "u")
+            .join(m.select(F.col("u").alias("v"), F.col("m").alias("mv")), "v")
+            .filter(F.col("m") != F.col("mv"))
         )
-        targets = step.select(F.col("addrkey").alias("l1"), F.col("l1").alias("l2"))
-        updated = (
-            step.join(targets, "l1", "left")
-            .select(
-                "addrkey",
-                F.least("l1", F.coalesce("l2", "l1")).alias("new_label"),
-                "label",
-            )
-            .select(
-                "addrkey",
-                F.col("new_label").alias("label"),
-                (F.col("new_label") < F.col("label")).alias("changed"),
-            )
-        )
-        updated = materialize(updated, "components")
-        if updated.filter("changed").limit(1).count() == 0:
-            return updated.drop("changed")
-        labels = updated.drop("changed")
+        if pending.limit(1).count() == 0:
+            break
+        edges = materialize(_small_star(_large_star(edges)), "components")
+    labels = _min_neighbour(edges).select(F.col("u").alias("addrkey"), F.col("m").alias("label"))
+    return addresses.join(labels, "addrkey", "left").select(
+        "addrkey", F.coalesce("label", "addrkey").alias("label")
+    )
 
 
 def linked_property_groups(caseinfo: DataFrame, bldgappl: DataFrame) -> DataFrame:
