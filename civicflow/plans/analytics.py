@@ -315,3 +315,43 @@ def issuance_turnaround_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return out.select(
         "appl_type", "fiscal_yr", "n", F.col("q")[0].cast("double").alias("p50"), F.col("q")[1].cast("double").alias("p90")
     )
+
+
+def inspection_followup_gaps(
+    spark: SparkSession, tables_dir: str, as_of: _dt.datetime | str | None = None, within_days: int = 30
+) -> DataFrame:
+    """Follow-up rhythm of inspections: per case type, the gaps in days
+    between consecutive distinct completed inspections of a case (before the
+    run time): how many, their mean and maximum, and how many fall within
+    ``within_days``. Successors are found per (case, day) and stitched across
+    days, so a chronic case with very many inspections is spread over tasks."""
+    as_of = resolve_as_of(spark, as_of)
+    t = Tables(spark, tables_dir)
+    done = (
+        t.caseinsp.filter(F.col("compdttm") < D.ts_literal(as_of))
+        .select("apcasekey", "compdttm")
+        .distinct()
+    )
+    gaps = S.next_time(done, "apcasekey", "compdttm", "next_dttm").filter(F.col("next_dttm").isNotNull())
+    days = F.expr("timestampdiff(MICROSECOND, compdttm, next_dttm)") / F.lit(86400.0 * 1e6)
+    rows = gaps.select("apcasekey", days.alias("gap")).join(t.caseinfo.select("apcasekey", "apdesc"), "apcasekey")
+    per_spelling = rows.groupBy(T.fold("apdesc").alias("type_key"), "apdesc").agg(
+        F.count(F.lit(1)).alias("gaps"),
+        F.sum("gap").alias("gap_sum"),
+        F.max("gap").alias("max_gap_days"),
+        F.count(F.when(F.col("gap") <= within_days, 1)).alias("within"),
+    )
+    out = per_spelling.groupBy("type_key").agg(
+        F.min("apdesc").alias("case_type"),
+        F.sum("gaps").cast("long").alias("gaps"),
+        F.sum("gap_sum").alias("gap_sum"),
+        F.max("max_gap_days").alias("max_gap_days"),
+        F.sum("within").cast("long").alias(f"within_{within_days}_days"),
+    )
+    return out.select(
+        "case_type",
+        "gaps",
+        (F.col("gap_sum") / F.col("gaps")).alias("mean_gap_days"),
+        "max_gap_days",
+        f"within_{within_days}_days",
+    )

@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, duck
 from tests.conftest import AS_OF
 
 WITH_AS_OF = {
+    "inspection_followup_gaps": A.inspection_followup_gaps,
     "uninspected_case_backlog": A.uninspected_case_backlog,
     "inspections_completed_monthly": A.inspections_completed_monthly,
 }

@@ -30,7 +30,7 @@ LAZY_JOBS = {
     ]},
     **{n: getattr(analytics, n) for n in [
         "duplicate_row_audit", "chronic_addresses", "daily_case_intake_rolling", "uninspected_case_backlog",
-        "inspections_completed_monthly", "hearing_rate_by_violation_group", "case_log_keyword_search",
+        "inspections_completed_monthly", "inspection_followup_gaps", "hearing_rate_by_violation_group", "case_log_keyword_search",
         "cases_at_permitted_addresses", "approx_distinct_addresses", "approx_distinct_cases_monthly",
         "approx_top_failed_codes", "inspection_lag_quantiles", "issuance_turnaround_quantiles",
     ]},
