@@ -98,8 +98,11 @@ def _latest(df: DataFrame) -> DataFrame:
 
 
 def _newest_base(spark: SparkSession, target: str):
-    bases = R.read_or_empty(spark, f"{target}/base", CURRENT_STATUS_SCHEMA + ", upto long")
-    row = bases.agg(F.max("upto").alias("upto")).first()
+    """The newest base whose write completed: bases are trusted only once
+    their one-row marker (``base_done/upto=<id>``) exists, so a base left
+    partial by a crash is ignored and rebuilt on replay."""
+    done = R.read_or_empty(spark, f"{target}/base_done", "ok int, upto long")
+    row = done.agg(F.max("upto").alias("upto")).first()
     return row.upto
 
 
@@ -125,6 +128,7 @@ def compact_current_status(spark: SparkSession, target: str) -> int | None:
     if last is None or last == _newest_base(spark, target):
         return last
     current_status_table(spark, target).write.mode("overwrite").parquet(f"{target}/base/upto={last}")
+    spark.createDataFrame([(1,)], "ok int").write.mode("overwrite").parquet(f"{target}/base_done/upto={last}")
     return last
 
 

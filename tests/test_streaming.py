@@ -99,3 +99,15 @@ def test_continuous_trigger_keeps_the_table_current(spark, small_dir, tmp_path):
     finally:
         query.stop()
     assert_same_rows(spark.read.parquet(target), duck(small_dir, reference_sql("stream_open_review_backlog")))
+
+
+def test_unfinished_base_is_ignored(spark, small_dir, tmp_path):
+    target = str(tmp_path / "table")
+    J.stream_permit_current_status(spark, small_dir, checkpoint=str(tmp_path / "cp"), target=target, compact_every=1)
+    expected = duck(small_dir, reference_sql("stream_permit_current_status"))
+    assert_same_rows(J.current_status_table(spark, target), expected)
+    # A newer base whose write never finished (no completion marker), made up
+    # for the test with a single wrong row.
+    bogus = spark.createDataFrame([(1, "Bogus", None)], J.CURRENT_STATUS_SCHEMA)
+    bogus.write.parquet(os.path.join(target, "base", "upto=999"))
+    assert_same_rows(J.current_status_table(spark, target), expected)
