@@ -37,6 +37,25 @@ def jobs() -> dict:
     return out
 
 
+def _job_params(fn, pairs: list[str]) -> dict:
+    """Turn NAME=VALUE pairs into keyword arguments of ``fn``: integers for
+    int parameters, comma-split lists for sequence parameters, else text."""
+    params = inspect.signature(fn).parameters
+    out = {}
+    for pair in pairs:
+        name, _, value = pair.partition("=")
+        if name not in params:
+            raise SystemExit(f"{fn.__name__} has no parameter {name!r}")
+        annotation = str(params[name].annotation)
+        if "Sequence" in annotation or "list" in annotation:
+            out[name] = [v for v in value.split(",") if v]
+        elif annotation in ("int", "int | None") or isinstance(params[name].default, int):
+            out[name] = int(value)
+        else:
+            out[name] = value
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="civicflow")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -47,6 +66,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="Parquet folder to replace with the result")
     run.add_argument("--as-of", help="report time, e.g. '2025-07-01 06:00:00'")
     run.add_argument("--every", help="streaming jobs: keep running on this trigger, e.g. '1 minute'")
+    run.add_argument(
+        "--param",
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="job parameter; lists are comma-separated, e.g. parcel_ids=292317546500010,292317546500020",
+    )
     args = parser.parse_args(argv)
 
     registry = jobs()
@@ -56,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     fn = registry[args.job]
     spark = SparkSession.builder.appName(f"civicflow-{args.job}").getOrCreate()
-    kwargs = {}
+    kwargs = _job_params(fn, args.param)
     if args.as_of and "as_of" in inspect.signature(fn).parameters:
         kwargs["as_of"] = args.as_of
     if args.every and "every" in inspect.signature(fn).parameters:
