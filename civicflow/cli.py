@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="job parameter; lists are comma-separated, e.g. parcel_ids=292317546500010,292317546500020",
+        help="job parameter; lists are comma-separated, e.g. parcel_ids=111111111111111,222222222222222",
     )
     args = parser.parse_args(argv)
 
