@@ -33,9 +33,8 @@ def _min_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, m: DataFrame) -> DataFrame:
     """Connect every larger neighbour v of u to m(u)."""
-    m = _min_neighbour(edges)
     return _undirected(
         edges.join(m, "u").filter(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     )
@@ -58,6 +57,7 @@ def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
     stars = links.join(centre, "prclid").select(F.col("addrkey").alias("u"), F.col("c").alias("v"))
     edges = materialize(_undirected(stars), "components")
     while True:
+        # m(u) serves both the termination check and the next large-star step.
         m = _min_neighbour(edges)
         # Stop when every edge joins nodes with the same m: m is then constant
         # on each component and equals its smallest node.
@@ -68,8 +68,8 @@ def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
         )
         if pending.limit(1).count() == 0:
             break
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    labels = _min_neighbour(edges).select(F.col("u").alias("addrkey"), F.col("m").alias("label"))
+        edges = materialize(_small_star(_large_star(edges, m)), "components")
+    labels = m.select(F.col("u").alias("addrkey"), F.col("m").alias("label"))
     return addresses.join(labels, "addrkey", "left").select(
         "addrkey", F.coalesce("label", "addrkey").alias("label")
     )
