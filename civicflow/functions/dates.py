@@ -108,3 +108,19 @@ def business_days(start: Column | str, end: Column | str) -> Column:
     ke = F.unix_date(end_d) + 3
     count = (_weekdays_before(ke + 1) - _weekdays_before(ks)).cast("int")
     return F.when(end_d >= start_d, count)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Exact seconds from ``start`` to ``end`` (zone-less timestamps), the
+    same in every session time zone: whole days between the dates plus the
+    difference of the times of day. (Differences that pass through the
+    session zone, like ``timestampdiff``, gain or lose an hour across a
+    daylight-saving change.)"""
+    s, e = col(start), col(end)
+    day_secs = F.datediff(F.to_date(e), F.to_date(s)).cast("double") * 86400.0
+    clock = (
+        (F.hour(e) - F.hour(s)) * 3600.0
+        + (F.minute(e) - F.minute(s)) * 60.0
+        + (F.date_part(F.lit("SECOND"), e) - F.date_part(F.lit("SECOND"), s)).cast("double")
+    )
+    return day_secs + clock

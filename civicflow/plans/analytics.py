@@ -333,7 +333,7 @@ def inspection_followup_gaps(
         .distinct()
     )
     gaps = S.next_time(done, "apcasekey", "compdttm", "next_dttm").filter(F.col("next_dttm").isNotNull())
-    days = F.expr("timestampdiff(MICROSECOND, compdttm, next_dttm)") / F.lit(86400.0 * 1e6)
+    days = D.seconds_between("compdttm", "next_dttm") / F.lit(86400.0)
     rows = gaps.select("apcasekey", days.alias("gap")).join(t.caseinfo.select("apcasekey", "apdesc"), "apcasekey")
     per_spelling = rows.groupBy(T.fold("apdesc").alias("type_key"), "apdesc").agg(
         F.count(F.lit(1)).alias("gaps"),

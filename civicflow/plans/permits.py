@@ -203,13 +203,12 @@ def permit_status_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
         "apbldgkey", "code", "statusdttm"
     ).distinct()
     rows = S.next_time(entries, "apbldgkey", "statusdttm", "next_statusdttm")
-    micros = F.expr("timestampdiff(MICROSECOND, statusdttm, next_statusdttm)")
     return rows.select(
         "apbldgkey",
         "code",
         "statusdttm",
         "next_statusdttm",
-        (micros / F.lit(86400.0 * 1e6)).alias("dwell_days"),
+        (D.seconds_between("statusdttm", "next_statusdttm") / F.lit(86400.0)).alias("dwell_days"),
     )
 
 

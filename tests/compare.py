@@ -46,7 +46,10 @@ def rows_of(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
-    got = spark_df.toPandas()
+    assert_same_frames(spark_df.toPandas(), expected)
+
+
+def assert_same_frames(got: pd.DataFrame, expected: pd.DataFrame) -> None:
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
     g, e = rows_of(got), rows_of(expected)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
