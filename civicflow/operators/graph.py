@@ -43,22 +43,24 @@ def _large_star(edges: DataFrame, m: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and every smaller neighbour of u to the smallest of them."""
     smaller = edges.filter(F.col("v") < F.col("u"))
-    m = smaller.groupBy("u").agg(F.min("v").alias("m"))
+    m = materialize(smaller.groupBy("u").agg(F.min("v").alias("m")), "components")
     moved = smaller.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     centre = m.select("u", F.col("m").alias("v"))
     return _undirected(moved.unionByName(centre))
 
 
-def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
-    """``addresses``: one column addrkey (distinct). ``links``: addrkey,
-    prclid (distinct, non-NULL). Returns addrkey and label, the smallest
-    addrkey of its component."""
-    centre = links.groupBy("prclid").agg(F.min("addrkey").alias("c"))
-    stars = links.join(centre, "prclid").select(F.col("addrkey").alias("u"), F.col("c").alias("v"))
-    edges = materialize(_undirected(stars), "components")
+def components(edges: DataFrame) -> DataFrame:
+    """``edges``: columns u and v. Returns u and m for every node that has an
+    edge to another node: m is the smallest node of u's component.
+
+    The minimum of each node is written out before it is joined back to the
+    edges. Read from a file, that side carries no partitioning that the join
+    could reuse, so adaptive execution may split the partition of a node of
+    very high degree over many tasks."""
+    edges = materialize(_undirected(edges), "components")
     while True:
         # m(u) serves both the termination check and the next large-star step.
-        m = _min_neighbour(edges)
+        m = materialize(_min_neighbour(edges), "components")
         # Stop when every edge joins nodes with the same m: m is then constant
         # on each component and equals its smallest node.
         pending = (
@@ -66,10 +68,18 @@ def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
             .join(m.select(F.col("u").alias("v"), F.col("m").alias("mv")), "v")
             .filter(F.col("m") != F.col("mv"))
         )
-        if pending.limit(1).count() == 0:
-            break
+        if pending.isEmpty():
+            return m
         edges = materialize(_small_star(_large_star(edges, m)), "components")
-    labels = m.select(F.col("u").alias("addrkey"), F.col("m").alias("label"))
+
+
+def address_components(addresses: DataFrame, links: DataFrame) -> DataFrame:
+    """``addresses``: one column addrkey (distinct). ``links``: addrkey,
+    prclid (distinct, non-NULL). Returns addrkey and label, the smallest
+    addrkey of its component."""
+    centre = materialize(links.groupBy("prclid").agg(F.min("addrkey").alias("c")), "components")
+    stars = links.join(centre, "prclid").select(F.col("addrkey").alias("u"), F.col("c").alias("v"))
+    labels = components(stars).select(F.col("u").alias("addrkey"), F.col("m").alias("label"))
     return addresses.join(labels, "addrkey", "left").select(
         "addrkey", F.coalesce("label", "addrkey").alias("label")
     )

@@ -4,8 +4,8 @@ shared folder used for checkpoints, stream progress and written tables."""
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,28 +34,19 @@ def resolve_as_of(spark: SparkSession, as_of: _dt.datetime | str | None = None)
     return as_of.replace(tzinfo=None)
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job-written tables.
 
     It is read from the session setting ``spark.checkpoint.dir`` (or the
-    context's checkpoint directory when one was set in code). Only a
-    local-mode session without either gets a fresh private folder, registered
-    as the context's checkpoint directory so that the whole run uses the same
-    place. On a cluster the setting is required, because a machine-local
-    folder is not visible to other executors.
+    context's checkpoint directory when one was set in code). A session
+    without either uses its warehouse, the other location that Spark already
+    requires every executor to reach.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not _is_local(spark):
-            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="civicflow-"))
-        root = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -72,10 +63,11 @@ def fresh_folder(spark: SparkSession, *parts: str) -> str:
 
 def path_tag(path: str) -> str:
     """A short stable tag for an input path, so that stream checkpoints of
-    different inputs never mix."""
-    import hashlib
-
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+    different inputs never mix. A URI means the same from every working
+    directory and is hashed as given; a plain path is made absolute first."""
+    if "://" not in path and not path.startswith("file:"):
+        path = os.path.abspath(path)
+    return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
 def spread(df):
