@@ -19,6 +19,7 @@ holds the corpus, or sorts more text than has a chance to repeat:
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -35,6 +36,10 @@ from civicflow.session import materialize
 #: repeated; longer ones leave fewer strings to share an anchor.
 ANCHOR = 20
 
+#: Bytes of text whose runs are filed, or compared symbol by symbol, at a time.
+_STRETCH = 8 << 20
+_SUFFIXES = 1 << 20
+
 _U = np.uint64
 _LAST_ID = np.iinfo(np.int64).max
 
@@ -90,32 +95,36 @@ def _file_runs(buckets: int, length: int):
         for batch in batches:
             ids, tags = np.array(batch.column(0)), np.array(batch.column(1)).astype(np.uint16)
             data, offsets = tb.text_bytes(batch.column(2))
-            parts = []
+            parts, size = [], 0
             for i, j in tb.chunks(offsets):
-                owner, start, size, anchor, text, _ = _runs(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], length)
-                parts.append((owner + i, start.astype(np.uint32), size.astype(np.uint8), anchor, text))
-            if not parts:
-                continue
-            owner, start, size, anchor, text = map(np.concatenate, zip(*parts))
-            bucket = (anchor % _U(buckets)).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = []
-            for b in np.flatnonzero(np.diff(edges)):
-                own = order[edges[b]:edges[b + 1]]
-                who, counts = np.unique(owner[own], return_counts=True)
-                rows.append((
-                    int(b), _planes(ids[who], 8), _planes(tags[who], 2), _planes(counts.astype(np.uint32), 4),
-                    _planes(anchor[own] >> _U(32), 4), _planes(text[own], 6), _planes(start[own], 4), size[own].tobytes(),
-                ))
-            names = [f.split()[0] for f in _ENTRY.split(", ")]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[k] for r in rows], pa.binary() if k else pa.int32()) for k in range(len(names))], names
-            )
+                own = _runs(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], length)
+                parts.append((own[0] + i, own[1].astype(np.uint32), own[2].astype(np.uint8), own[3], own[4]))
+                size += offsets[j] - offsets[i]
+                if size >= _STRETCH or j == batch.num_rows:
+                    yield _filed(ids, tags, *map(np.concatenate, zip(*parts)), buckets)
+                    parts, size = [], 0
 
     return run
 
 
+def _filed(ids, tags, owner, start, size, anchor, text, buckets: int) -> pa.RecordBatch:
+    bucket = (anchor % _U(buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    rows = []
+    for b in np.flatnonzero(np.diff(edges)):
+        own = order[edges[b]:edges[b + 1]]
+        who, counts = np.unique(owner[own], return_counts=True)
+        rows.append((
+            int(b), _planes(ids[who], 8), _planes(tags[who], 2), _planes(counts.astype(np.uint32), 4),
+            _planes(anchor[own] >> _U(32), 4), _planes(text[own], 6), _planes(start[own], 4), size[own].tobytes(),
+        ))
+    names = [f.split()[0] for f in _ENTRY.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([r[k] for r in rows], pa.binary() if k else pa.int32()) for k in range(len(names))], names
+    )
+
+
 _SPANS = "id long, tag int, ask boolean, starts array<int>, sizes array<int>"
 
 
@@ -179,15 +188,18 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fetch(length: int):
-    """(id, tag, packed, starts, sizes) to (anchor, id, tag, start, run)."""
+    """(id, tag, packed, starts, sizes) to (anchor, id, tag, starts, run): each
+    text once for a document, with all its places there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
             for id_, tag, packed, starts, sizes in zip(*(c.to_pylist() for c in batch.columns)):
-                text = expand(packed)
-                out += [(id_, tag, s, text[s:s + n + length - 1]) for s, n in zip(starts, sizes)]
+                text, places = expand(packed), defaultdict(list)
+                for s, n in zip(starts, sizes):
+                    places[text[s:s + n + length - 1]].append(s)
+                out += [(id_, tag, where, run) for run, where in places.items()]
             if not out:
                 continue
             ids, tags, starts, texts = zip(*out)
@@ -196,8 +208,8 @@ def _fetch(length: int):
             # A run keeps its anchor when it is looked at alone.
             key = anchor[np.searchsorted(owner, np.arange(len(texts)))].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(ids, pa.int64()), pa.array(tags, pa.int32()), pa.array(starts, pa.int32()), pa.array(texts, pa.binary())],
-                ["anchor", "id", "tag", "start", "run"],
+                [pa.array(key), pa.array(ids, pa.int64()), pa.array(tags, pa.int32()), pa.array(starts, pa.list_(pa.int32())), pa.array(texts, pa.binary())],
+                ["anchor", "id", "tag", "starts", "run"],
             )
 
     return run
@@ -246,20 +258,32 @@ def shared_intervals(text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _owned_earlier(length: int):
-    """(anchor, id, tag, start, run), all rows of an anchor together, to rows
-    of _SPANS for the strings that a run of an earlier document holds too."""
+    """(anchor, id, tag, starts, run), sorted by anchor, to rows of _SPANS for
+    the strings that a run of an earlier document holds too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
-        ids, tags, starts = (np.array(table.column(c)) for c in ("id", "tag", "start"))
-        data, offsets = tb.text_bytes(pa.concat_arrays(table.column("run").chunks))
+        rest = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            rest = table if rest is None else pa.concat_tables([rest, table])
+            if rest.column("run").nbytes < _SUFFIXES:
+                continue
+            anchors = rest.column("anchor").to_numpy()
+            whole = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may go on
+            if whole:
+                yield from compare(rest.slice(0, whole))
+                rest = rest.slice(whole)
+        if rest is not None and rest.num_rows:
+            yield from compare(rest)
+
+    def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
+        table = table.combine_chunks()
+        ids, tags = table.column("id").to_numpy(), table.column("tag").to_numpy()
+        data, offsets = tb.text_bytes(table.column("run").chunk(0))
         sizes = np.diff(offsets)
         # A separator that UTF-8 never uses ends each run.
         text = np.full(len(data) + len(ids), 0xFF, np.uint8)
-        owner = np.repeat(np.arange(len(ids)), sizes)
-        text[np.arange(len(data)) + owner] = data
+        text[np.arange(len(data)) + np.repeat(np.arange(len(ids)), sizes)] = data
         order, parted = shared_intervals(text, length)
         interval = np.cumsum(parted) - 1
         begin = offsets[:-1] + np.arange(len(ids))
@@ -271,8 +295,15 @@ def _owned_earlier(length: int):
         np.minimum.at(owner, interval, ids[who])
         late = ids[who] > owner[interval]
         who, within = who[late], within[late]
-        if len(who):
-            yield _span_rows(ids[who], tags[who], starts[who] + within, np.ones(len(who), np.int64), False)
+        if not len(who):
+            return
+        places = table.column("starts").chunk(0)
+        first = places.offsets.to_numpy().astype(np.int64)
+        counts = np.diff(first)[who]
+        at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - (first[:-1] - first[0])[who], counts)
+        starts = places.flatten().to_numpy()[at] + np.repeat(within, counts)
+        who = np.repeat(who, counts)
+        yield _span_rows(ids[who], tags[who], starts, np.ones(len(who), np.int64), False)
 
     return run
 
@@ -345,8 +376,9 @@ def remove_repeated_passages(
     partly = (
         packed.join(asked, ["id", "tag"])
         .select("id", "tag", "packed", "starts", "sizes")
-        .mapInArrow(_fetch(length), "anchor long, id long, tag int, start int, run binary")
+        .mapInArrow(_fetch(length), "anchor long, id long, tag int, starts array<int>, run binary")
         .repartition(buckets, "anchor")
+        .sortWithinPartitions("anchor")
         .mapInArrow(_owned_earlier(length), _SPANS)
     )
     spans = by_document(found.filter("not ask").unionByName(partly))

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes handled by one NumPy pass; bounds the scratch arrays of a task.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
