@@ -26,7 +26,7 @@ LEAST, USUAL, MOST = 16, 32, 160
 #: Bits that must be zero for a cut before and after the usual size.
 RARE_BITS, FREQUENT_BITS = 6, 3
 
-_STRETCH = 1 << 23
+_STRETCH = 1 << 21
 _GEAR = np.random.default_rng(577).integers(0, 1 << 32, 256, dtype=np.uint32)
 _ENTRY = np.dtype([("digest", "<u4"), ("size", "<u4")])
 
