@@ -188,8 +188,9 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fetch(length: int):
-    """(id, tag, packed, starts, sizes) to (anchor, id, tag, starts, run): each
-    text once for a document, with all its places there."""
+    """(id, tag, packed, starts, sizes) to (anchor, at, id, tag, starts,
+    run): each text once for a document, with the place of its anchor and all
+    its places there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
@@ -204,12 +205,16 @@ def _fetch(length: int):
                 continue
             ids, tags, starts, texts = zip(*out)
             data, offsets = tb.text_bytes(pa.array(texts, pa.binary()))
-            owner, _, _, anchor, _, _ = _runs(data, offsets, length)
+            owner, _, _, anchor, _, at = _runs(data, offsets, length)
             # A run keeps its anchor when it is looked at alone.
-            key = anchor[np.searchsorted(owner, np.arange(len(texts)))].view(np.int64)
+            first = np.searchsorted(owner, np.arange(len(texts)))
+            key = anchor[first].view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key), pa.array(ids, pa.int64()), pa.array(tags, pa.int32()), pa.array(starts, pa.list_(pa.int32())), pa.array(texts, pa.binary())],
-                ["anchor", "id", "tag", "starts", "run"],
+                [
+                    pa.array(key), pa.array(at[first].astype(np.int32)), pa.array(ids, pa.int64()), pa.array(tags, pa.int32()),
+                    pa.array(starts, pa.list_(pa.int32())), pa.array(texts, pa.binary()),
+                ],
+                ["anchor", "at", "id", "tag", "starts", "run"],
             )
 
     return run
@@ -258,8 +263,8 @@ def shared_intervals(text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _owned_earlier(length: int):
-    """(anchor, id, tag, starts, run), sorted by anchor, to rows of _SPANS for
-    the strings that a run of an earlier document holds too."""
+    """(anchor, at, id, tag, starts, run), sorted by anchor, to rows of _SPANS
+    for the strings that a run of an earlier document holds too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -276,8 +281,26 @@ def _owned_earlier(length: int):
         if rest is not None and rest.num_rows:
             yield from compare(rest)
 
+    def may_share(table: pa.Table) -> np.ndarray:
+        """Whether another run has the same bytes next to the anchor. A string
+        has at least half of its bytes beyond the anchor on one side of it, so
+        runs that differ there on both sides share none."""
+        data, offsets = tb.text_bytes(table.column("run").chunk(0))
+        hashes = tb.SubstringHash(data)
+        anchor = offsets[:-1] + table.column("at").to_numpy()
+        half = (length - ANCHOR + 1) // 2
+        out = np.zeros(len(anchor), bool)
+        for start, end in ((anchor - half, anchor + ANCHOR), (anchor, anchor + ANCHOR + half)):
+            inside = np.flatnonzero((start >= offsets[:-1]) & (end <= offsets[1:]))
+            _, kind, count = np.unique(hashes.of(start[inside], end[inside]), return_inverse=True, return_counts=True)
+            out[inside] |= count[kind] > 1
+        return out
+
     def compare(table: pa.Table) -> Iterator[pa.RecordBatch]:
         table = table.combine_chunks()
+        table = table.filter(pa.array(may_share(table))).combine_chunks()
+        if not table.num_rows:
+            return
         ids, tags = table.column("id").to_numpy(), table.column("tag").to_numpy()
         data, offsets = tb.text_bytes(table.column("run").chunk(0))
         sizes = np.diff(offsets)
@@ -376,7 +399,7 @@ def remove_repeated_passages(
     partly = (
         packed.join(asked, ["id", "tag"])
         .select("id", "tag", "packed", "starts", "sizes")
-        .mapInArrow(_fetch(length), "anchor long, id long, tag int, starts array<int>, run binary")
+        .mapInArrow(_fetch(length), "anchor long, at int, id long, tag int, starts array<int>, run binary")
         .repartition(buckets, "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_owned_earlier(length), _SPANS)
