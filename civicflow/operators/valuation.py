@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civicflow.functions import text as T
+
 VALUE_COLUMNS = {
     "market_value": "total_mkt",
     "assessed_value": "total_assd",
@@ -20,9 +22,10 @@ VALUE_COLUMNS = {
 }
 
 
-def parcel_valuation(parcels: DataFrame, parcel_col: str = "parcel_id", land_use_col: str = "land_use") -> DataFrame:
+def parcel_valuation(parcels: DataFrame, parcel_col: str = "prclid", land_use_col: str = "dordesc") -> DataFrame:
     """``parcels`` has the parcel id, land use and the source value columns
-    total_mkt, total_assd, total_xmpt, taxable, taxes."""
-    return parcels.groupBy(parcel_col, land_use_col).agg(
-        *[F.max(src).alias(out) for out, src in VALUE_COLUMNS.items()]
-    )
+    total_mkt, total_assd, total_xmpt, taxable, taxes. Land uses that differ
+    only in case or trailing spaces are one, shown in its smallest spelling."""
+    return parcels.groupBy(F.col(parcel_col).alias("parcel_id"), T.fold(land_use_col).alias("_use")).agg(
+        F.min(land_use_col).alias("land_use"), *[F.max(src).alias(out) for out, src in VALUE_COLUMNS.items()]
+    ).drop("_use")

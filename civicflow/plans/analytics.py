@@ -100,7 +100,7 @@ def uninspected_case_backlog(spark: SparkSession, tables_dir: str, as_of: _dt.da
     as_of = resolve_as_of(spark, as_of)
     t = Tables(spark, tables_dir)
     cases = E.typed_cases(t.caseinfo.filter(F.col("adddttm") <= D.ts_literal(as_of)))
-    done = t.caseinsp.filter(F.col("compdttm") < D.ts_literal(as_of)).select("apcasekey")
+    done = t.caseinsp.filter(F.col("compdttm") < D.ts_literal(as_of)).select("apcasekey").distinct()
     open_cases = cases.join(done, "apcasekey", "left_anti")
     return open_cases.select(
         "apcasekey",
@@ -240,7 +240,7 @@ def approx_distinct_cases_monthly(spark: SparkSession, tables_dir: str, first_fy
     cases = E.typed_cases(t.caseinfo.filter(C.fiscal_range("adddttm", first_fy))).select(
         "apcasekey", "apno", "apdesc", F.to_date("adddttm").alias("d")
     )
-    groups = t.casefailed.select("casekey", T.section_group("codesection").alias("code_viol_grp"))
+    groups = t.casefailed.select("casekey", T.section_group("codesection").alias("code_viol_grp")).distinct()
     rows = cases.join(groups, F.col("apcasekey") == F.col("casekey"), "left").withColumn(
         "code_viol_grp", F.coalesce("code_viol_grp", F.lit("OTHER"))
     )

@@ -75,7 +75,7 @@ def census_header_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _count_value(c: str):
     """A cell as a non-negative base-10 integer, NULL when it is not one."""
-    return F.when(F.col(c).rlike("^[0-9]+$"), F.expr(f"try_cast(`{c}` AS BIGINT)"))
+    return F.when(F.col(c).rlike(r"^[0-9]+\z"), F.expr(f"try_cast(`{c}` AS BIGINT)"))
 
 
 def census_county_population(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,12 +13,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civicflow.functions import dates as D
 from civicflow.functions import text as T
 from civicflow.operators import calendar as C
 from civicflow.operators import enforcement as E
 from civicflow.session import resolve_as_of
+from civicflow.sources.sinks import temp_stage
 from civicflow.sources.tables import Tables
 
 
@@ -166,12 +168,10 @@ def violation_cases_monthly(
     t = Tables(spark, tables_dir)
     cases = _report_cases(t, first_fy, excluded_type).select("apcasekey", "apno", "apdesc", "d")
     rows = _monthly_keys(_case_groups(t, cases))
-    # A case has one stored spelling, so distinct counts per spelling add up.
-    per_spelling = rows.groupBy("cal_yr", "month", "type_key", "code_viol_grp", "apdesc").agg(
-        F.count_distinct("apno").alias("num_cases")
-    )
-    out = _smallest_spelling(
-        per_spelling, ["cal_yr", "month", "type_key", "code_viol_grp"], "apdesc", "case_type", ["num_cases"]
+    # Cases may share a case number under two spellings of a type, so numbers
+    # are counted per folded type.
+    out = rows.groupBy("cal_yr", "month", "type_key", "code_viol_grp").agg(
+        F.min("apdesc").alias("case_type"), F.count_distinct("apno").alias("num_cases")
     )
     return out.select(
         "cal_yr",
@@ -197,10 +197,9 @@ def failed_code_ranking(
     ).select("apcasekey", "apno", "apdesc")
     codes = t.casefailed.select("casekey", "failedcode").distinct()
     rows = cases.join(codes, F.col("apcasekey") == F.col("casekey"), "left")
-    per_spelling = rows.groupBy(T.fold("apdesc").alias("type_key"), "failedcode", "apdesc").agg(
-        F.count_distinct("apno").alias("num_cases")
+    out = rows.groupBy(T.fold("apdesc").alias("type_key"), "failedcode").agg(
+        F.min("apdesc").alias("case_type"), F.count_distinct("apno").alias("num_cases")
     )
-    out = _smallest_spelling(per_spelling, ["type_key", "failedcode"], "apdesc", "case_type", ["num_cases"])
     return out.select("case_type", "failedcode", "num_cases").orderBy(
         F.desc("num_cases"), "case_type", "failedcode"
     )
@@ -231,13 +230,12 @@ def residential_violations(
     trailing spaces, smallest spelling shown; NULL is its own group).
 
     The qualifying cases are staged once for the session as the temp view
-    ``stage_name`` so that follow-up queries can reuse them."""
+    ``stage_name``: they are written out, and follow-up queries read them."""
     t = Tables(spark, tables_dir)
     staged = E.typed_cases(
         t.caseinfo.filter(C.fiscal_range("adddttm", fiscal_yr, fiscal_yr)), excluded_type
     ).filter(E.residential_filter("dordesc", keywords)).select("apcasekey", "apno")
-    staged.createOrReplaceTempView(stage_name)
-    cases = spark.table(stage_name)
+    cases = temp_stage(staged, stage_name)
     failed = t.casefailed.filter(F.col("failedcode").isNotNull()).select(
         "casekey", "failedcode", "comments_search"
     )
@@ -423,3 +421,40 @@ def hearing_outcomes(spark: SparkSession, tables_dir: str, name: str = E.HEARING
         "hearings",
         "cases",
     )
+
+
+def case_resolution_time(
+    spark: SparkSession, tables_dir: str, as_of: _dt.datetime | str | None = None
+) -> DataFrame:
+    """Days from opening to closure per fiscal year of opening and case type:
+    cases, closed cases, those closed in compliance, and the mean and median
+    days of the closed ones. The latest closure before the run time counts, as
+    cases are reopened; closures keyed before the opening count as 0 days."""
+    as_of = resolve_as_of(spark, as_of)
+    t = Tables(spark, tables_dir)
+    complied = F.max(T.text_eq("closereason", "Complied").cast("int"))
+    closures = (
+        t.caseoutcome.filter(F.col("closedttm") < D.ts_literal(as_of))
+        .groupBy("casekey", "closedttm").agg(F.coalesce(complied, F.lit(0)).alias("complied"))
+        .groupBy("casekey").agg(F.max(F.struct("closedttm", "complied")).alias("last"))
+    )
+    opened = F.to_date("adddttm")
+    rows = t.caseinfo.join(closures, F.col("apcasekey") == F.col("casekey"), "left").select(
+        D.fiscal_year(opened).cast("int").alias("fiscal_yr"), T.fold("apdesc").alias("type_key"), "apdesc",
+        F.greatest(F.datediff(F.to_date("last.closedttm"), opened), F.lit(0)).alias("days"), F.col("last.complied").alias("complied"),
+        F.col("last").isNotNull().alias("closed"),
+    ).withColumn("days", F.when(F.col("closed"), F.col("days")))
+    # Counts per day: a group has few distinct durations, however many cases.
+    daily = rows.groupBy("fiscal_yr", "type_key", "days").agg(
+        F.min("apdesc").alias("apdesc"), F.count("*").alias("n"), F.count_if("closed").alias("closed"), F.sum("complied").alias("complied")
+    )
+    group = Window.partitionBy("fiscal_yr", "type_key")
+    rank = F.sum("closed").over(group.orderBy(F.col("days").asc_nulls_last()))
+    ranked = daily.withColumns({"upto": rank, "all_closed": F.sum("closed").over(group)})
+    reached = (F.col("closed") > 0) & (2 * F.col("upto") >= F.col("all_closed"))
+    return ranked.groupBy("fiscal_yr", "type_key").agg(
+        F.min("apdesc").alias("case_type"), F.sum("n").alias("num_cases"), F.sum("closed").alias("closed_cases"),
+        F.coalesce(F.sum("complied"), F.lit(0)).alias("complied_cases"),
+        F.try_divide(F.sum(F.col("days") * F.col("closed")), F.sum("closed")).cast("double").alias("avg_days"),
+        F.min(F.when(reached, F.col("days"))).alias("median_days"),
+    ).drop("type_key")

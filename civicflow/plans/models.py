@@ -3,9 +3,7 @@
 * ``case_source_classifier``: multinomial naive Bayes over hashed words of a
   case's log text plus its case type, written as DataFrame aggregates. Word
   counts are combined per (case, bucket) on the map side, so a chronic case
-  with a huge log never becomes one document in one task, and the model
-  table has at most ``NB_BUCKETS`` x labels rows, a proven bound that makes
-  it safe to broadcast.
+  with a huge log never becomes one document in one task.
 * ``hearing_risk_model`` and ``review_delay_forecast``: logistic regression
   (Spark ML) on a handful of categorical and numeric features.
 
@@ -17,7 +15,6 @@ accuracy; nothing is dropped or sampled.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -30,7 +27,8 @@ from civicflow.functions import dates as D
 from civicflow.functions import text as T
 from civicflow.operators import enforcement as E
 from civicflow.operators import permits as P
-from civicflow.session import materialize, resolve_as_of, spread
+from civicflow.operators.staff import resolve_names
+from civicflow.session import materialize, resolve_as_of
 from civicflow.sources.tables import Tables
 
 NB_BUCKETS = 1 << 18
@@ -46,9 +44,9 @@ def holdout_flag(key: str) -> F.Column:
 def _case_tokens(caselog: DataFrame, caseinfo: DataFrame) -> DataFrame:
     """(apcasekey, bucket, n): hashed word counts of each case's log
     comments, plus one pseudo-word for its case type."""
-    words = spread(caselog.filter(F.col("comments").isNotNull())).select(
+    words = caselog.filter(F.col("comments").isNotNull()).select(
         "apcasekey", F.explode(F.split(F.lower("comments"), r"[^\p{L}\p{N}]+")).alias("w")
-    ).filter(F.length("w") >= 2)
+    ).filter(F.col("w") != "")
     types = caseinfo.select(
         "apcasekey", F.concat(F.lit("type="), F.coalesce(T.fold("apdesc"), F.lit("?"))).alias("w")
     )
@@ -62,9 +60,12 @@ def _case_tokens(caselog: DataFrame, caseinfo: DataFrame) -> DataFrame:
 
 def case_source_predictions(caseinfo: DataFrame, caselog: DataFrame) -> DataFrame:
     """Per case: recorded source class (folded) if any, the predicted class,
-    its posterior probability and whether the case was used for training,
-    held out, or is unlabelled."""
-    spark = caseinfo.sparkSession
+    its usual spelling, its posterior probability among the sources that share
+    a word with the case, and whether the case was used for training, held
+    out, or is unlabelled. A case that shares no word with any source gets the
+    most frequent one.
+
+    Sources are free text of any number, so every step keeps them as rows."""
     cases = caseinfo.select(
         "apcasekey",
         F.when(~T.is_blank("src"), T.fold("src")).alias("label"),
@@ -76,69 +77,55 @@ def case_source_predictions(caseinfo: DataFrame, caselog: DataFrame) -> DataFram
         .otherwise(F.lit("train")),
     )
     tokens = materialize(_case_tokens(caselog, caseinfo))
-    train = cases.filter(F.col("split") == "train").select("apcasekey", "label")
-
-    # Model: per label, prior and per-bucket log-likelihood deltas.
-    label_stats = train.groupBy("label").agg(F.count(F.lit(1)).alias("docs"))
-    word_counts = tokens.join(train, "apcasekey").groupBy("label", "bucket").agg(F.sum("n").alias("c"))
-    totals = word_counts.groupBy("label").agg(F.sum("c").alias("total"))
-    # Labels are the few distinct recorded sources: a tiny, bounded list.
-    summary = sorted(label_stats.join(totals, "label", "left").collect(), key=lambda r: r.label)
-    n_train = sum(r.docs for r in summary)
-    if n_train == 0:  # nothing to learn from: every prediction is unknown
-        return cases.select(
-            "apcasekey", "src", "label", F.lit(None).cast("string").alias("predicted"),
-            F.lit(None).cast("double").alias("probability"), "split",
+    train = materialize(cases.filter(F.col("split") == "train").select("apcasekey", "label", "src"))
+    word_counts = materialize(tokens.join(train, "apcasekey").groupBy("label", "bucket").agg(F.sum("n").alias("c")))
+    n_train = max(train.count(), 1)
+
+    # Per source its prior and the log-likelihood of a word it never had; per
+    # source and word what having had the word adds to that.
+    sources = materialize(
+        train.groupBy("label").agg(F.count("*").alias("docs"), F.min("src").alias("spelling"))
+        .join(word_counts.groupBy("label").agg(F.sum("c").alias("total")), "label")
+        .select(
+            "label", "spelling", "docs", F.log(F.col("docs") / n_train).alias("prior"),
+            F.log(NB_ALPHA / (F.col("total") + NB_ALPHA * NB_BUCKETS)).alias("unseen"),
         )
-    labels = [r.label for r in summary]
-    prior = {r.label: math.log(r.docs / n_train) for r in summary}
-    unseen = {r.label: math.log(NB_ALPHA / ((r.total or 0) + NB_ALPHA * NB_BUCKETS)) for r in summary}
-    totals_df = spark.createDataFrame([(r.label, r.total or 0) for r in summary], "label string, total long")
-    deltas = word_counts.join(totals_df, "label").select(
-        "label",
-        "bucket",
-        (F.log((F.col("c") + NB_ALPHA) / (F.col("total") + NB_ALPHA * NB_BUCKETS))
-         - F.log(NB_ALPHA / (F.col("total") + NB_ALPHA * NB_BUCKETS))).alias("delta"),
     )
-    # One row per bucket, one weight column per label: at most NB_BUCKETS
-    # rows whatever the data size, so broadcasting it is safe.
-    weights = deltas.groupBy("bucket").pivot("label", labels).agg(F.first("delta"))
-    cols = {l: f"w{i}" for i, l in enumerate(labels)}
-    weights = weights.select("bucket", *[F.col(f"`{l}`").alias(cols[l]) for l in labels])
-
-    # Score: prior + sum over the case's words of n * log P(word | label),
-    # in one aggregate per case (one column per label).
-    per_word = tokens.join(F.broadcast(weights), "bucket", "left").select(
-        "apcasekey",
-        *[(F.col("n") * (F.lit(unseen[l]) + F.coalesce(F.col(cols[l]), F.lit(0.0)))).alias(cols[l]) for l in labels],
+    weights = materialize(word_counts.select("bucket", "label", F.log((F.col("c") + NB_ALPHA) / NB_ALPHA).alias("delta")))
+    sizes = materialize(tokens.groupBy("apcasekey").agg(F.sum("n").alias("words")))
+    added = tokens.join(weights, "bucket").groupBy("apcasekey", "label").agg(F.sum(F.col("n") * F.col("delta")).alias("added"))
+    scores = materialize(
+        added.join(sources, "label").join(sizes, "apcasekey").select(
+            "apcasekey", "label", "spelling", (F.col("prior") + F.col("added") + F.col("words") * F.col("unseen")).alias("score")
+        )
     )
-    sums = per_word.groupBy("apcasekey").agg(*[F.sum(cols[l]).alias(cols[l]) for l in labels])
-    scored = cases.join(sums, "apcasekey", "left").select(
-        "*", *[(F.lit(prior[l]) + F.coalesce(F.col(cols[l]), F.lit(0.0))).alias(f"s_{cols[l]}") for l in labels]
+    # Ties go to the smallest source.
+    best = materialize(
+        scores.groupBy("apcasekey").agg(F.min(F.struct((-F.col("score")).alias("loss"), "label", "spelling")).alias("best"))
     )
-    best = F.greatest(*[F.col(f"s_{cols[l]}") for l in labels])
-    # Ties go to the smallest label name (labels are sorted).
-    predicted = None
-    for l in reversed(labels):
-        cond = F.col(f"s_{cols[l]}") == best
-        predicted = F.when(cond, F.lit(l)) if predicted is None else F.when(cond, F.lit(l)).otherwise(predicted)
-    z = sum((F.exp(F.col(f"s_{cols[l]}") - best) for l in labels), F.lit(0.0))
-    return scored.select(
-        "apcasekey", "src", "label", predicted.alias("predicted"), (1.0 / z).alias("probability"), "split"
+    weight = F.sum(F.exp(F.col("score") + F.col("best.loss"))).alias("weight")
+    sure = scores.join(best, "apcasekey").groupBy("apcasekey").agg(weight)
+    usual = sources.orderBy(F.desc("docs"), "label").first()
+    label, spelling = (usual.label, usual.spelling) if usual else (None, None)
+    return cases.join(best, "apcasekey", "left").join(sure, "apcasekey", "left").select(
+        "apcasekey", "src", "label",
+        F.coalesce("best.label", F.lit(label).cast("string")).alias("predicted"),
+        F.coalesce("best.spelling", F.lit(spelling).cast("string")).alias("predicted_spelling"),
+        (1.0 / F.col("weight")).alias("probability"), "split",
     )
 
 
 def case_source_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intake source learned from log text and case type, for every case:
-    the recorded source (if any), the predicted source class, its
-    probability and the row's role (train, holdout or unlabelled). Cases
-    whose recorded source is blank get their label from ``predicted``."""
+    the recorded source (if any), the predicted source in its smallest
+    recorded spelling, its probability and the row's role (train, holdout or
+    unlabelled)."""
     t = Tables(spark, tables_dir)
     preds = case_source_predictions(t.caseinfo, t.caselog)
     return preds.select(
         "apcasekey",
         F.col("src").alias("recorded_source"),
-        F.col("predicted").alias("predicted_source"),
+        F.col("predicted_spelling").alias("predicted_source"),
         "probability",
         "split",
     )
@@ -162,7 +149,7 @@ def _fit_logistic(train: DataFrame, categorical: list[str], numeric: list[str],
     ]
     encoded = [f"{c}_oh" for c in categorical]
     for c in multi:
-        stages.append(CountVectorizer(inputCol=c, outputCol=f"{c}_mh", binary=True, minDF=1.0))
+        stages.append(CountVectorizer(inputCol=c, outputCol=f"{c}_mh", binary=True, minDF=1.0, vocabSize=2**31 - 1))
         encoded.append(f"{c}_mh")
     stages.append(VectorAssembler(inputCols=encoded + numeric, outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="y", maxIter=40, regParam=0.01))
@@ -234,7 +221,10 @@ def hearing_risk_model(spark: SparkSession, tables_dir: str, as_of=None, horizon
 
 
 def review_features(t: Tables, as_of: _dt.datetime) -> DataFrame:
-    reviews = t.bldgreview.filter(F.col("suspdt").isNotNull())
+    """One row per review with a due time, as it stood at the run time: a
+    later completion was not known then, and the review is open."""
+    known = t.bldgreview.withColumn("compdttm", F.when(F.col("compdttm") <= D.ts_literal(as_of), F.col("compdttm")))
+    reviews = known.filter(F.col("suspdt").isNotNull())
     permits = t.bldgappl.select(
         "apbldgkey",
         P.appl_type().alias("appl_type"),
@@ -242,13 +232,14 @@ def review_features(t: Tables, as_of: _dt.datetime) -> DataFrame:
         F.coalesce(T.fold("plansubmittal"), F.lit("?")).alias("submittal"),
     )
     reviewer = F.coalesce(T.fold("assignto"), F.lit("?"))
-    load = t.bldgreview.groupBy(reviewer.alias("reviewer")).agg(
+    load = known.groupBy(reviewer.alias("reviewer")).agg(
         F.count(F.lit(1)).alias("assigned"),
         F.count(F.when(F.col("compdttm").isNull(), 1)).alias("open_now"),
     )
     rows = reviews.withColumn("reviewer", reviewer).join(permits, "apbldgkey", "left").join(load, "reviewer", "left")
+    rows = resolve_names(rows, "reviewer", t.staff, "reviewer_name", active_only=False)
     return rows.select(
-        "apbldgkey", "apbldgreviewtypekey", "dept", "reviewer", "suspdt", "compdttm",
+        "apbldgkey", "apbldgreviewtypekey", "dept", "reviewer", "reviewer_name", "suspdt", "compdttm",
         F.coalesce(T.fold("dept"), F.lit("?")).alias("dept_key"),
         F.coalesce("appl_type", F.lit("?")).alias("appl_type"),
         F.coalesce("plan_type", F.lit("?")).alias("plan_type"),
@@ -287,6 +278,6 @@ def review_delay_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> D
     overdue = F.col("suspdt") < D.ts_literal(as_of)
     p = F.when(overdue, F.lit(1.0)).otherwise(F.col("p"))
     return scored.select(
-        "apbldgkey", "apbldgreviewtypekey", "dept", "reviewer", "suspdt",
+        "apbldgkey", "apbldgreviewtypekey", "dept", "reviewer", "reviewer_name", "suspdt",
         overdue.alias("already_overdue"), p.alias("p_late"), (p >= 0.5).alias("predicted_late"),
     )

@@ -15,6 +15,7 @@ from civicflow.operators import permits as P
 from civicflow.operators import sequences as S
 from civicflow.operators import staff as ST
 from civicflow.session import job_folder, path_tag, resolve_as_of
+from civicflow.operators.valuation import parcel_valuation as summarise_valuation
 from civicflow.sources.tables import Tables
 
 
@@ -106,7 +107,7 @@ def review_turnaround(
     t = Tables(spark, tables_dir)
     parcel = F.col("prclid").isNotNull()
     if parcel_ids is not None:
-        parcel = F.col("prclid").isin(list(parcel_ids))
+        parcel = T.text_in("prclid", parcel_ids)
     permits = t.bldgappl.filter(
         F.col("issdttm").isNotNull()
         & parcel
@@ -285,3 +286,9 @@ def review_cycles(spark: SparkSession, tables_dir: str, start_code: str = P.STAR
         "first_review",
         D.business_days("first_review", "issdttm").alias("wrk_days_review_to_iss"),
     )
+
+
+def parcel_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Largest market, assessed, exempt and taxable value and taxes per parcel
+    and land use on the assessment roll."""
+    return summarise_valuation(Tables(spark, tables_dir).parcelroll)

@@ -70,22 +70,6 @@ def path_tag(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
-def spread(df):
-    """Make sure CPU-heavy per-row work (tokenising, JSON parsing) runs on
-    every core: when a scan yields fewer partitions than the default
-    parallelism (e.g. a table stored as one large row group), the rows are
-    spread round-robin. Large inputs already have many splits, and for them
-    this is a no-op."""
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (e.g. Spark Connect)
-        return df
-    if partitions < target:
-        return df.repartition(target)
-    return df
-
-
 def materialize(df, name: str = "work"):
     """Write ``df`` once as Parquet to a fresh folder under the shared root
     and return a frame reading it back.

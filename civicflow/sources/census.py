@@ -26,6 +26,17 @@ REQUIRED_COLUMNS = ACS_VARIABLES + GEOGRAPHY_COLUMNS
 _STRICT_SHAPES = ("ARRAY<ARRAY<STRING>>", "ARRAY<ARRAY<VOID>>")
 
 
+def _one_value() -> Column:
+    """Whether the body is one JSON value and nothing else. The parser stops
+    after the first value, so text behind it shows only when the body is put
+    inside an object and an array: one of the two then breaks or gets a
+    second element."""
+    named = F.expr("try_parse_json(concat('{\"t\":', body, '}'))")
+    listed = F.expr("try_variant_get(try_parse_json(concat('[', body, ']')), '$', 'array<variant>')")
+    fields = F.expr("map_keys(try_variant_get(try_parse_json(concat('{\"t\":', body, '}')), '$', 'map<string,variant>'))")
+    return F.coalesce(named.isNotNull() & (F.size(fields) == 1) & (F.size(listed) == 1), F.lit(False))
+
+
 def output_name(name: str) -> str:
     """Column name used downstream ('block group' -> 'block_group')."""
     return name.replace(" ", "_")
@@ -41,7 +52,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     per row."""
     shape = F.expr("schema_of_variant(try_parse_json(body))")
     table = F.expr("try_variant_get(try_parse_json(body), '$', 'array<array<string>>')")
-    strict = shape.isin(*_STRICT_SHAPES) & (F.size(table) >= 1) & ~F.exists(table, lambda r: r.isNull())
+    strict = _one_value() & shape.isin(*_STRICT_SHAPES) & (F.size(table) >= 1) & ~F.exists(table, lambda r: r.isNull())
     parsed = payloads.withColumn("table", F.when(F.coalesce(strict, F.lit(False)), table))
     return parsed.withColumns(
         {
@@ -104,6 +115,7 @@ def header_catalog(payloads: DataFrame) -> DataFrame:
     top_shape = F.expr("schema_of_variant(try_parse_json(body))")
     ok = distinct_payloads(payloads).filter(
         (F.col("status_code") == 200)
+        & _one_value()
         & top_shape.startswith("ARRAY<")
         & first_shape.isin("ARRAY<STRING>", "ARRAY<VOID>")
     )

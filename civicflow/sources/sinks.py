@@ -5,6 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from civicflow.session import materialize
+
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Overwrite a folder of CSV part files with a header row.
@@ -35,6 +37,8 @@ def snapshot_replace(df: DataFrame, path: str) -> None:
 
 
 def temp_stage(df: DataFrame, name: str) -> DataFrame:
-    """Stage a result for the session under ``name``, replacing an earlier one."""
-    df.createOrReplaceTempView(name)
+    """Write a result once and register it for the session under ``name``,
+    replacing an earlier one."""
+    staged = materialize(df, name)
+    staged.createOrReplaceTempView(name)
     return df.sparkSession.table(name)

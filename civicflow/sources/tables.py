@@ -22,6 +22,7 @@ SCHEMAS: dict[str, str] = {
     "casehearing": "casekey bigint, name string, result string",
     "caselog": "apcasekey bigint, logtype string, comments string",
     "casefailed": "casekey bigint, failedcode string, codesection string, comments_search string",
+    "caseoutcome": "casekey bigint, closedttm timestamp_ntz, closereason string, hearingdttm timestamp_ntz",
     # building permits
     "bldgappl": (
         "apbldgkey bigint, apno string, apname string, worktype string, "
@@ -38,6 +39,10 @@ SCHEMAS: dict[str, str] = {
     "bldgcond": (
         "apbldgkey bigint, condtype string, aprvby string, aprvdttm timestamp_ntz, aprved string"
     ),
+    "parcelroll": (
+        "prclid string, dordesc string, total_mkt double, total_assd double, total_xmpt double, "
+        "taxable double, taxes double, geo_id string"
+    ),
     # licensing and staff
     "tlattach": (
         "apkey bigint, licenseno string, attchmtkey bigint, attchmtid bigint, "

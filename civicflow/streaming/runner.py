@@ -82,5 +82,7 @@ def overwrite_to(target: str) -> Callable[[DataFrame, int], None]:
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)

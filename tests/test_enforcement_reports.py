@@ -24,7 +24,6 @@ NO_AS_OF = {
     "fiscal_period_cases": P.fiscal_period_cases,
     "log_source_hints": P.log_source_hints,
     "case_source_labels": P.case_source_labels,
-    "case_source_mix": P.case_source_mix,
     "hearing_outcomes": P.hearing_outcomes,
 }
 

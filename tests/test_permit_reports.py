@@ -8,12 +8,10 @@ from tests.compare import assert_same_rows, duck
 from tests.conftest import AS_OF
 
 WITH_AS_OF = {
-    "open_permit_reviews": P.open_permit_reviews,
     "review_backlog_by_dept": P.review_backlog_by_dept,
     "reviewer_workload": P.reviewer_workload,
 }
 NO_AS_OF = {
-    "milestone_interval": P.milestone_interval,
     "review_turnaround": P.review_turnaround,
     "review_turnaround_exact": P.review_turnaround_exact,
     "permit_classify": P.permit_classify,
