@@ -373,6 +373,7 @@ def remove_repeated_passages(
     an id never count as earlier than each other. Further columns of ``docs``
     are ignored."""
     spark = docs.sparkSession
+    tb.limit_batches(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.col(text_col)
     # The tag tells rows apart that share an id.

@@ -13,6 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+#: Bytes of rows that Spark hands to Python at a time, unless the session
+#: sets its own. A task holds several copies of them, outside Spark's heap.
+BATCH_BYTES = 4 << 20
 
 #: Bytes handled by one NumPy pass; bounds the scratch arrays of a task.
 CHUNK_BYTES = 1 << 20
@@ -34,6 +39,14 @@ PLAIN = np.where((np.arange(256) >= 128) | np.isin(np.arange(256), list(b"abcdef
 PLAIN[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound batches by bytes rather than by rows for the rest of the session,
+    so that long texts need no more memory than short ones."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(bytes, offsets) of a string or binary Arrow column; a null is empty."""
     if column.null_count:
