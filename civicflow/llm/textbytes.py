@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 BATCH_BYTES = 4 << 20
 
 #: Bytes handled by one NumPy pass; bounds the scratch arrays of a task.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _U = np.uint64
 _BASE = 0x9E3779B97F4A7C15
