@@ -17,9 +17,16 @@ from civicflow.operators import enforcement as E
 from civicflow.operators import graph as G
 from civicflow.operators import permits as P
 from civicflow.operators import sequences as S
-from civicflow.session import resolve_as_of
+from civicflow.session import materialize, resolve_as_of
+from civicflow.sources import census as CS
 from civicflow.sources.tables import Tables
 
+#: Grid cells per degree for the hot-spot map, about 550 m from north to south.
+CELLS_PER_DEGREE = 200
+
+#: Start of a log note: date, time and the id of the writer.
+NOTE_STAMP = r"^([0-9]{2})/([0-9]{2})/((?!0000)[0-9]{4}) (?:[01][0-9]|2[0-3]):[0-5][0-9] ([A-Za-z0-9]+):"
+
 AUDITED_TABLES = [
     "caseinfo", "caseinsp", "casehearing", "caselog", "casefailed", "bldgappl",
     "bldgstatuslog", "bldgreview", "bldgcond", "tlattach", "staff", "census_payloads",
@@ -355,3 +362,94 @@ def inspection_followup_gaps(
         "max_gap_days",
         f"within_{within_days}_days",
     )
+
+
+def case_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Grid cells where cases cluster more than chance explains, for sending
+    inspectors there: the Getis-Ord Gi* score of each cell with a case.
+
+    Cases are counted per cell first. Each cell then gives its count to the
+    nine cells around it, so the neighbourhood sums need no join. The score is
+    NULL where it is undefined: a single cell, equal counts everywhere, or a
+    neighbourhood of all cells."""
+    located = Tables(spark, tables_dir).caseinfo.filter(
+        F.col("centlat").between(-90, 90) & F.col("centlon").between(-180, 180)
+    )
+    cells = materialize(
+        located.groupBy(
+            F.floor(F.col("centlat") * CELLS_PER_DEGREE).alias("cell_y"),
+            F.floor(F.col("centlon") * CELLS_PER_DEGREE).alias("cell_x"),
+        ).agg(F.count(F.lit(1)).alias("x")),
+        "hotspots",
+    )
+    n, total, squares = cells.agg(F.count("x"), F.sum("x"), F.sum(F.col("x") * F.col("x"))).first()
+    steps = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    own = (F.col("step.dy") == 0) & (F.col("step.dx") == 0)
+    around = (
+        cells.withColumn("step", F.explode(steps))
+        .groupBy((F.col("cell_y") + F.col("step.dy")).alias("cell_y"), (F.col("cell_x") + F.col("step.dx")).alias("cell_x"))
+        .agg(F.sum(F.when(own, F.col("x"))).alias("num_cases"), F.sum("x").alias("neighbourhood_cases"), F.count("x").alias("w"))
+        .filter(F.col("num_cases").isNotNull())
+    )
+    score = F.lit(None).cast("double")
+    if n > 1:
+        w = F.col("w").cast("double")
+        deviation = (n * squares - total * total) ** 0.5 / n
+        score = F.try_divide(
+            F.col("neighbourhood_cases") - F.lit(total / n) * w, F.lit(deviation) * F.sqrt((F.lit(float(n)) * w - w * w) / F.lit(n - 1.0))
+        )
+    return around.withColumn("z_score", score).select(
+        "cell_y", "cell_x", "num_cases", "neighbourhood_cases", "z_score",
+        F.coalesce(F.col("z_score") >= 1.96, F.lit(False)).alias("hotspot"),
+    )
+
+
+def case_rate_by_block_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per 1,000 residents of each census block group and fiscal year.
+
+    A case belongs to the block group of the parcel at its address; cases
+    without one are reported under NULL. Cases are counted per address before
+    any join, so a busy address is one row. The population is that of the
+    latest accepted census response with the block group."""
+    t = Tables(spark, tables_dir)
+    cases = t.caseinfo.groupBy("addrkey", D.fiscal_year(F.to_date("adddttm")).cast("int").alias("fiscal_yr")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    block_groups = t.parcelroll.groupBy("prclid").agg(F.min("geo_id").alias("geo_id"))
+    per_group = (
+        cases.join(P.address_parcel(t.bldgappl), "addrkey", "left")
+        .join(block_groups, "prclid", "left")
+        .groupBy("fiscal_yr", "geo_id")
+        .agg(F.sum("n").alias("num_cases"))
+    )
+    residents = F.when(F.col("B01001_001E").rlike(r"^[0-9]+\z"), F.col("B01001_001E").try_cast("bigint"))
+    # NULL is the smallest value, so a number of the latest response wins.
+    population = (
+        CS.accepted_rows(t.census_payloads, ["GEO_ID", "B01001_001E"])
+        .groupBy(F.col("GEO_ID").alias("geo_id"))
+        .agg(F.max(F.struct("payload_id", residents.alias("population"))).alias("latest"))
+        .select("geo_id", "latest.population")
+    )
+    return per_group.join(population, "geo_id", "left").select(
+        "fiscal_yr", "geo_id", "num_cases", "population",
+        F.try_divide(F.lit(1000.0) * F.col("num_cases"), F.col("population")).alias("cases_per_1000"),
+    )
+
+
+def log_notes_by_staff_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case-log notes and cases written on per staff member and month, from
+    the stamp that opens a note. Notes without a valid stamp are left out; a
+    writer missing from the staff directory has a NULL name."""
+    t = Tables(spark, tables_dir)
+    part = [F.regexp_extract("comments", NOTE_STAMP, k) for k in range(1, 5)]
+    notes = t.caselog.filter(F.col("comments").rlike(NOTE_STAMP)).select(
+        "apcasekey", F.upper(part[3]).alias("writer"), F.concat_ws("-", part[2], part[0], part[1]).try_cast("date").alias("day")
+    )
+    per_case = notes.filter(F.col("day").isNotNull()).groupBy(
+        "writer", F.year("day").alias("cal_yr"), F.month("day").alias("month"), "apcasekey"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    per_month = per_case.groupBy("writer", "cal_yr", "month").agg(
+        F.sum("n").alias("notes"), F.count("apcasekey").alias("cases")
+    )
+    names = t.staff.groupBy(T.fold("empid").alias("writer")).agg(F.min("fullname").alias("fullname"))
+    return per_month.join(names, "writer", "left").select("writer", "fullname", "cal_yr", "month", "notes", "cases")
