@@ -82,9 +82,10 @@ def milestone_interval(
     rev_end_ts and end_before_issue.
 
     One conditional aggregate replaces the pairwise self-join of the log, so
-    the cost is linear in the log instead of quadratic per permit; grouping
-    on the permit's own columns keeps it a hash aggregate and avoids a
-    second pass over the permit table.
+    the cost is linear in the log instead of quadratic per permit. The permit's
+    own columns are grouped on as one struct: the aggregate then shuffles its
+    partial results itself instead of relying on the join's partitioning, which
+    leaves adaptive execution free to split a permit with very many entries.
     """
     start_key, end_key = T.fold_literal(start_code), T.fold_literal(end_code)
     log = statuslog.filter(F.col("statusdttm").isNotNull()).select(
@@ -94,11 +95,11 @@ def milestone_interval(
     rows = issued.join(log, F.col("apbldgkey") == F.col("_k"), "left" if keep_all else "inner")
     ts = F.col("statusdttm")
     is_end = F.col("_code") == end_key
-    agg = rows.groupBy(*issued.columns).agg(
+    agg = rows.groupBy(F.struct(*issued.columns).alias("_permit")).agg(
         F.min(F.when(F.col("_code") == start_key, ts)).alias("rev_start_ts"),
         F.max(F.when(is_end & (ts < F.col("issdttm")), ts)).alias("_end_before"),
         F.min(F.when(is_end & (ts >= F.col("issdttm")), ts)).alias("_end_after"),
-    )
+    ).select("_permit.*", "rev_start_ts", "_end_before", "_end_after")
     valid = F.col("rev_start_ts").isNotNull() & (
         F.col("_end_before").isNotNull() | F.col("_end_after").isNotNull()
     )

@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from civicflow.operators.permits import milestone_interval
 from civicflow.plans import enforcement as E
 
 SETTINGS = {
@@ -58,3 +59,34 @@ def test_hot_case_join_is_split_and_whole(spark, tmp_path):
     expected_hot = sum(1 for i in range(300000) if i % 3 == 0 or i % 20000 == hot)
     assert sum(1 for r in rows if r.apno == f"CE-{hot}") == expected_hot
     assert "isFinalPlan=true" in plan and "AQEShuffleRead skewed" in plan
+
+
+def test_hot_permit_join_is_split_and_whole(spark, tmp_path):
+    """Half of all status entries belong to one permit."""
+    start = F.lit("2022-01-01").cast("timestamp_ntz")
+    issued = F.lit("2022-01-02").cast("timestamp_ntz")
+    permits, log = str(tmp_path / "permits"), str(tmp_path / "log")
+    spark.range(0, 20000).select(F.col("id").alias("apbldgkey"), issued.alias("issdttm")).write.parquet(permits)
+    spark.range(0, 400000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id") % 20000).alias("apbldgkey"),
+        F.when(F.col("id") % 4 < 2, F.lit("Under Review")).otherwise(F.lit("Contractor License")).alias("code"),
+        (start + F.make_dt_interval(secs=F.col("id"))).alias("statusdttm"),
+    ).repartition(8).write.parquet(log)
+    before = {k: spark.conf.get(k, None) for k in SETTINGS}
+    for k, v in SETTINGS.items():
+        spark.conf.set(k, v)
+    try:
+        df = milestone_interval(spark.read.parquet(permits), spark.read.parquet(log))
+        hot = [r for r in df.collect() if r.apbldgkey == 7]
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # The last end entry before issue is that of second 86398.
+    assert [(r.rev_start_ts, r.rev_end_ts) for r in hot] == [(dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 1, 23, 59, 58))]
+    assert "isFinalPlan=true" in out.getvalue() and "AQEShuffleRead skewed" in out.getvalue()
