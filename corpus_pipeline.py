@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 from civicflow.llm.decontamination import find_benchmark_items
 from civicflow.llm.near_duplicates import near_duplicate_groups
 from civicflow.llm.packing import pack_documents
-from civicflow.llm.quality import classify_quality, trusted_documents
+from civicflow.llm.quality import classify_quality, toxic_labels, trusted_documents
 from civicflow.llm.repeated_passages import remove_repeated_passages
 from civicflow.session import materialize
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like the trusted ones."""
-    return classify_quality(docs, trusted_documents(spark, sf_dir)).filter("accepted").select(docs.columns)
+    """Documents that read like the trusted ones and hold no toxic passage."""
+    scored = classify_quality(docs, trusted_documents(spark, sf_dir), toxic_labels=toxic_labels(spark, sf_dir))
+    return scored.filter("accepted").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

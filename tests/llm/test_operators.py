@@ -291,6 +291,25 @@ def test_quality_separates_held_out_text(spark, docs, empty):
     assert quality.classify_quality(empty, trusted).count() == 0
 
 
+def test_quality_rejects_held_out_toxic_text(spark, docs):
+    # Fluent texts made up for the test; every third has one or two insults.
+    rng = random.Random(8)
+    rows, toxic = [], []
+    for k in range(900):
+        words = sentence(rng, 120).split()
+        if k % 3 == 0:
+            for at in rng.sample(range(1, 119), rng.randrange(1, 3)):
+                words[at] = rng.choice(["Nitwit,", "nitwit", "\N{LEFT DOUBLE QUOTATION MARK}Blödian!", "БОЛВАН", "болван"])
+        rows.append((k, " ".join(words), "en", k, "a"))
+        toxic.append((k, k % 3 == 0))
+    every = spark.createDataFrame(rows, docs.schema)
+    labels = spark.createDataFrame(toxic, "doc_id long, toxic boolean").filter("doc_id < 600")
+    got = quality.classify_quality(every, labels.filter("not toxic").select("doc_id"), toxic_labels=labels)
+    accepted = {r.doc_id: r.accepted for r in got.collect()}
+    assert not any(accepted[k] for k in range(600, 900, 3))
+    assert sum(accepted[k] for k in range(600, 900) if k % 3) >= 194
+
+
 def test_probabilities_of_a_context_sum_to_one(spark):
     rng = np.random.default_rng(1)
     grams, counts = np.unique(rng.integers(0, 5, (2000, 4)) @ [64**3, 64**2, 64, 1], return_counts=True)
