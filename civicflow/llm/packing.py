@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from civicflow.llm import textbytes as tb
 from civicflow.llm.tokens import encoder, vocabulary_path
@@ -108,12 +109,11 @@ class _Stream:
             cuts = cuts[:-1]
         rows, at, begin, k = [], 0, 0, 0
         rest = self.docs
-        raw = memoryview(self.ids.astype("<u4")).cast("B")
         while k < len(cuts):
             doc, start, length, tokens = rest[at]
             done = min(length, cuts[k] - begin)
             offset = begin - (cuts[k - 1] if k else 0)
-            rows.append((doc, start, done, zlib.crc32(raw[4 * begin:4 * (begin + done)]), tokens, self.base + self.sequences, offset))
+            rows.append((doc, start, done, tokens, self.base + self.sequences, offset))
             begin += done
             if done == length:
                 at += 1
@@ -122,11 +122,13 @@ class _Stream:
             if begin == cuts[k]:
                 k += 1
                 self.sequences += 1
+        columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [()] * 6)]
+        # The pieces lie end to end in the stream.
+        bounds = np.cumsum([0, *(row[2] for row in rows)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(bounds), pa.array(self.ids[:begin].astype(np.int32)))
         self.docs, self.ids = rest[at:], self.ids[begin:]
-        columns = zip(*rows) if rows else [()] * 7
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int64()) for c in columns],
-            ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"],
+            [*columns, ids], ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         )
 
 
@@ -152,19 +154,34 @@ def pack_documents(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SEQUENCE_TOKENS, vocabulary: str | None = None
 ) -> DataFrame:
     """One row per piece of a document: ``id_col``, start (ids of the document
-    before it), length, ids_crc32 (of its ids as little-endian unsigned 32-bit
-    numbers), doc_tokens (ids of the whole document), sequence_id and offset
-    (where the piece lies in its sequence).
+    before it), length, doc_tokens (ids of the whole document), sequence_id,
+    offset (where the piece lies in its sequence) and ids (its tokens).
 
     Each document's ids are followed by END_OF_DOCUMENT; a null or empty text
     consists of that alone. Ids of documents may be null or repeat; every row
     is packed. Further columns of ``docs`` are ignored."""
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)).mapInArrow(
         _pack(vocabulary or vocabulary_path(), width),
-        "id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
+        "id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>",
     ).withColumnRenamed("id", id_col)
 
 
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with ids_crc32, the checksum of each piece's ids as
+    little-endian unsigned 32-bit numbers."""
+    at = pieces.columns.index("ids")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bounds = batch.column(at).offsets.to_pylist()
+            raw = memoryview(batch.column(at).values.to_numpy().astype("<u4")).cast("B")
+            sums = [zlib.crc32(raw[4 * i:4 * j]) for i, j in zip(bounds, bounds[1:])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums, pa.int64())], [*batch.schema.names, "ids_crc32"])
+
+    return pieces.mapInArrow(run, StructType(pieces.schema.fields + [StructField("ids_crc32", LongType())]))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ``documents`` packed into sequences of 2048 tokens."""
-    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    tb.limit_batches(spark)
+    return with_checksums(pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet")))

@@ -130,13 +130,14 @@ def test_tokens_equal_those_of_whole_texts():
 
 def test_packing(docs, empty):
     whole = Tokenizer.from_file(tokens.vocabulary_path())
-    rows = packing.pack_documents(docs, width=256).collect()
+    rows = packing.with_checksums(packing.pack_documents(docs, width=256)).collect()
     filled = {}
     for id_, text in all_texts(docs).items():
         ids = np.array(whole.encode(text, add_special_tokens=False).ids + [1], "<u4")
         at = 0
         for r in sorted((r for r in rows if r.doc_id == id_), key=lambda r: r.start):
             assert (r.start, r.doc_tokens) == (at, len(ids))
+            assert r.ids == ids[at:at + r.length].tolist()
             assert r.ids_crc32 == zlib.crc32(ids[at:at + r.length].tobytes())
             at += r.length
             filled.setdefault(r.sequence_id, []).append((r.offset, r.length))
