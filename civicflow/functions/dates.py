@@ -124,3 +124,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
         + (F.date_part(F.lit("SECOND"), e) - F.date_part(F.lit("SECOND"), s)).cast("double")
     )
     return day_secs + clock
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """``seconds_between`` in whole microseconds, so that equal distances
+    compare as equal."""
+    return F.round(seconds_between(start, end) * 1e6).cast("long")

@@ -16,7 +16,7 @@ DataFrame aggregates, joins and windows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,14 +44,19 @@ def trailing_count_and_last(
     event_tag: str,
     probe_id: str,
     probe_ts: str,
-    lookback_seconds: int,
+    lookback_seconds: int = 0,
+    lookback_years: int = 0,
+    include_probe_time: bool = True,
 ) -> DataFrame:
     """For each probe (key, probe_ts), count the events of the same key with
     probe_ts - lookback <= event_ts <= probe_ts (inclusive bounds), and
-    return the tag of the latest such event (ties to the greatest tag).
+    return the tag and time of the latest such event (ties to the greatest
+    tag). The lookback is so many calendar years (29 February becomes 28
+    February) and seconds. Without ``include_probe_time``, events at the very
+    time of the probe don't count.
 
-    Result columns: probe_id, the key, n_events, last_tag; one row per
-    probe with a non-NULL key and time.
+    Result columns: probe_id, the key, n_events, last_tag, last_ts; one row
+    per probe with a non-NULL key and time.
 
     No event-probe pairs are formed: both the upper and the lower bound are
     answered with running counts over the merged, time-ordered stream, split
@@ -61,21 +66,24 @@ def trailing_count_and_last(
         F.col(key).alias("_k"),
         F.col(event_ts).alias("_t"),
         F.lit(1).alias("_kind"),
-        F.col(event_tag).cast("string").alias("_tag"),
+        F.col(event_tag).alias("_tag"),
         F.lit(None).cast(probes.schema[probe_id].dataType).alias("_pid"),
+        F.lit(0).alias("_sign"),
     )
     pr = probes.select(F.col(key).alias("_k"), F.col(probe_ts).alias("_t"), F.col(probe_id).alias("_pid"))
-    # Upper probes sort after events of the same instant (inclusive), lower
+    # Upper probes sort after events of the same instant if those count, lower
     # probes before them (so those events are still inside the window).
-    upper = pr.select(
-        "_k", "_t", F.lit(2).alias("_kind"), F.lit(None).cast("string").alias("_tag"), "_pid"
-    )
+    no_tag = F.lit(None).cast(events.schema[event_tag].dataType).alias("_tag")
+    upper = pr.select("_k", "_t", F.lit(2 if include_probe_time else 0).alias("_kind"), no_tag, "_pid", F.lit(1).alias("_sign"))
     lower = pr.select(
         "_k",
-        (F.col("_t") - F.expr(f"INTERVAL {int(lookback_seconds)} SECONDS")).alias("_t"),
+        (
+            F.col("_t") - F.make_ym_interval(F.lit(int(lookback_years))) - F.make_dt_interval(secs=F.lit(int(lookback_seconds)))
+        ).alias("_t"),
         F.lit(0).alias("_kind"),
-        F.lit(None).cast("string").alias("_tag"),
+        no_tag,
         "_pid",
+        F.lit(-1).alias("_sign"),
     )
     stream = ev.unionByName(upper).unionByName(lower).withColumn("_day", F.to_date("_t"))
     is_ev = F.col("_kind") == 1
@@ -110,18 +118,87 @@ def trailing_count_and_last(
     probes_at = stream.filter(~is_ev).join(days, ["_k", "_day"]).select(
         "_pid",
         "_k",
-        "_kind",
+        "_sign",
         (F.col("_before") + F.col("_run")).alias("_cum"),
         F.coalesce(F.col("_last_in_day"), F.col("_last_before")).alias("_last"),
     )
     res = probes_at.groupBy("_pid").agg(
         F.first("_k").alias("_key"),
-        F.sum(F.when(F.col("_kind") == 2, F.col("_cum")).otherwise(-F.col("_cum"))).alias("n_events"),
-        F.max(F.when(F.col("_kind") == 2, F.col("_last._tag"))).alias("_last_tag"),
+        F.sum(F.col("_cum") * F.col("_sign")).alias("n_events"),
+        F.max(F.when(F.col("_sign") == 1, F.col("_last"))).alias("_last"),
     )
     return res.select(
         F.col("_pid").alias(probe_id),
         F.col("_key").alias(key),
         F.col("n_events").cast("long").alias("n_events"),
-        F.when(F.col("n_events") > 0, F.col("_last_tag")).alias("last_tag"),
+        F.when(F.col("n_events") > 0, F.col("_last._tag")).alias("last_tag"),
+        F.when(F.col("n_events") > 0, F.col("_last._t")).alias("last_ts"),
+    )
+
+
+def running_total(steps: DataFrame, key: str, ts: str, amount: str) -> DataFrame:
+    """Per key and time, the sum of ``amount`` of all rows up to that time.
+
+    Result columns: the key, from_time, to_time (the key's next time, NULL for
+    its last) and total. Times at which the amounts cancel out have no row. A
+    NULL key is a key like any other."""
+    moments = steps.groupBy(F.struct(F.col(key).alias("key")).alias("_k"), F.col(ts).alias("_t")).agg(
+        F.sum(amount).alias("_n")
+    ).filter("_n != 0").withColumn("_day", F.to_date("_t"))
+    w_day = Window.partitionBy("_k", "_day").orderBy("_t")
+    within = moments.withColumns({"_run": F.sum("_n").over(w_day), "_next": F.lead("_t").over(w_day)})
+    w_days = Window.partitionBy("_k").orderBy("_day")
+    days = moments.groupBy("_k", "_day").agg(F.sum("_n").alias("_n"), F.min("_t").alias("_first")).select(
+        F.col("_k").alias("_key"),
+        F.col("_day").alias("_date"),
+        (F.sum("_n").over(w_days) - F.col("_n")).alias("_before"),
+        F.lead("_first").over(w_days).alias("_next_day"),
     )
+    return within.join(days, F.col("_k").eqNullSafe(F.col("_key")) & (F.col("_day") == F.col("_date"))).select(
+        F.col("_k.key").alias(key),
+        F.col("_t").alias("from_time"),
+        F.coalesce("_next", "_next_day").alias("to_time"),
+        (F.col("_before") + F.col("_run")).alias("total"),
+    )
+
+
+def surrounding(df: DataFrame, key: str, ts: str, values: dict[str, Column]) -> DataFrame:
+    """For each struct column in ``values``, add <name>_before and <name>_after:
+    (time, value) of the nearest row of the same key with a non-NULL value at
+    or before, and at or after, the row's own time. Of several at one time the
+    smallest value counts. Key and time must be non-NULL, and the fields of the
+    values numbers.
+
+    Rows at the same time see each other, so a value also sees itself."""
+    df = df.withColumn("_day", F.to_date(ts))
+    # Of equal times the latest is to be the smallest value: order by negated fields.
+    added, per_day, over_days, result = {}, [], [], {}
+    up = Window.partitionBy(key, "_day").orderBy(ts)
+    down = Window.partitionBy(key, "_day").orderBy(F.desc(ts))
+    days_up = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days_down = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
+    for name, value in values.items():
+        fields = df.select(value.alias("v")).schema["v"].dataType.fieldNames()
+        negated = F.struct(*[(-value[f]).alias(f) for f in fields])
+        late = F.when(value.isNotNull(), F.struct(F.col(ts).alias("ts"), negated.alias("v")))
+        early = F.when(value.isNotNull(), F.struct(F.col(ts).alias("ts"), value.alias("v")))
+        added |= {f"_{name}_b": F.max(late).over(up), f"_{name}_a": F.min(early).over(down)}
+        per_day += [F.max(late).alias(f"_{name}_late"), F.min(early).alias(f"_{name}_early")]
+        over_days += [
+            F.max(f"_{name}_late").over(days_up).alias(f"_{name}_past"),
+            F.min(f"_{name}_early").over(days_down).alias(f"_{name}_future"),
+        ]
+        before = F.coalesce(f"_{name}_b", f"_{name}_past")
+        after = F.coalesce(f"_{name}_a", f"_{name}_future")
+        result |= {
+            f"{name}_before": F.when(
+                before.isNotNull(),
+                F.struct(before["ts"].alias("ts"), *[(-before["v"][f]).alias(f) for f in fields]),
+            ),
+            f"{name}_after": F.when(
+                after.isNotNull(), F.struct(after["ts"].alias("ts"), *[after["v"][f].alias(f) for f in fields])
+            ),
+        }
+    days = df.groupBy(key, "_day").agg(*per_day).select(key, "_day", *over_days)
+    columns = [c for c in df.columns if c != "_day"]
+    return df.withColumns(added).join(days, [key, "_day"]).select(*columns, *[c.alias(n) for n, c in result.items()])

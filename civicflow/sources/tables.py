@@ -23,6 +23,7 @@ SCHEMAS: dict[str, str] = {
     "caselog": "apcasekey bigint, logtype string, comments string",
     "casefailed": "casekey bigint, failedcode string, codesection string, comments_search string",
     "caseoutcome": "casekey bigint, closedttm timestamp_ntz, closereason string, hearingdttm timestamp_ntz",
+    "intakenote": "apcasekey bigint, takendttm timestamp_ntz, comments string",
     # building permits
     "bldgappl": (
         "apbldgkey bigint, apno string, apname string, worktype string, "
@@ -36,6 +37,10 @@ SCHEMAS: dict[str, str] = {
         "apbldgkey bigint, apbldgreviewtypekey bigint, dept string, descript string, "
         "assignto string, relevantreview string, suspdt timestamp_ntz, compdttm timestamp_ntz"
     ),
+    "reviewtask": (
+        "reviewtaskkey bigint, apbldgkey bigint, dept string, assignto string, "
+        "assigndttm timestamp_ntz, suspdt timestamp_ntz, compdttm timestamp_ntz"
+    ),
     "bldgcond": (
         "apbldgkey bigint, condtype string, aprvby string, aprvdttm timestamp_ntz, aprved string"
     ),
