@@ -92,7 +92,7 @@ def milestone_interval(
         F.col("apbldgkey").alias("_k"), T.fold("code").alias("_code"), "statusdttm"
     ).filter(F.col("_code").isin(start_key, end_key))
     issued = permits.filter(F.col("issdttm").isNotNull())
-    rows = issued.join(log, F.col("apbldgkey") == F.col("_k"), "left" if keep_all else "inner")
+    rows = issued.join(log, F.col("apbldgkey") == F.col("_k"))
     ts = F.col("statusdttm")
     is_end = F.col("_code") == end_key
     agg = rows.groupBy(F.struct(*issued.columns).alias("_permit")).agg(
@@ -103,14 +103,17 @@ def milestone_interval(
     valid = F.col("rev_start_ts").isNotNull() & (
         F.col("_end_before").isNotNull() | F.col("_end_after").isNotNull()
     )
-    if not keep_all:
-        agg = agg.filter(valid)
-    return agg.select(
+    found = agg.filter(valid).select(
         *issued.columns,
-        F.when(valid, F.col("rev_start_ts")).alias("rev_start_ts"),
-        F.when(valid, F.coalesce("_end_before", "_end_after")).alias("rev_end_ts"),
-        F.when(valid, F.col("_end_before").isNotNull()).alias("end_before_issue"),
+        "rev_start_ts",
+        F.coalesce("_end_before", "_end_after").alias("rev_end_ts"),
+        F.col("_end_before").isNotNull().alias("end_before_issue"),
     )
+    if not keep_all:
+        return found
+    # An outer join with the log itself couldn't be split, so permits without
+    # an interval are added once each of the others is a single row.
+    return issued.join(found.select("apbldgkey", "rev_start_ts", "rev_end_ts", "end_before_issue"), "apbldgkey", "left")
 
 
 def open_reviews(bldgreview: DataFrame) -> DataFrame:

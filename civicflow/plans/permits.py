@@ -273,16 +273,16 @@ def review_cycles(spark: SparkSession, tables_dir: str, start_code: str = P.STAR
         .select(F.col("apbldgkey").alias("_k"), "statusdttm")
         .distinct()
     )
-    rows = permits.join(
-        entries, (F.col("apbldgkey") == F.col("_k")) & (F.col("statusdttm") < F.col("issdttm")), "left"
-    )
-    per = rows.groupBy("apbldgkey", "apno", "issdttm").agg(
-        F.count("statusdttm").alias("review_cycles"), F.min("statusdttm").alias("first_review")
-    )
-    return per.select(
+    # The inner join can be split for a permit with very many entries; its
+    # result is one row for each permit when the others are added.
+    rows = permits.join(entries, (F.col("apbldgkey") == F.col("_k")) & (F.col("statusdttm") < F.col("issdttm")))
+    found = rows.groupBy(F.struct("apbldgkey").alias("_permit")).agg(
+        F.count(F.lit(1)).alias("review_cycles"), F.min("statusdttm").alias("first_review")
+    ).select("_permit.*", "review_cycles", "first_review")
+    return permits.join(found, "apbldgkey", "left").select(
         "apno",
         P.appl_type().alias("appl_type"),
-        "review_cycles",
+        F.coalesce("review_cycles", F.lit(0)).cast("long").alias("review_cycles"),
         "first_review",
         D.business_days("first_review", "issdttm").alias("wrk_days_review_to_iss"),
     )

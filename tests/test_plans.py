@@ -63,12 +63,14 @@ def test_models_score_without_python_udfs(spark, small_dir):
         assert op not in plan
 
 
-@pytest.mark.parametrize("job", ["milestone_interval", "review_turnaround", "review_turnaround_exact"])
-def test_milestone_interval_reads_each_table_once(spark, small_dir, job):
+@pytest.mark.parametrize("job, permit_scans", [("milestone_interval", 1), ("review_turnaround", 2), ("review_turnaround_exact", 2)])
+def test_status_log_is_read_once(spark, small_dir, job, permit_scans):
+    """Jobs that keep permits without an interval add them from a second scan
+    of the permits, which lets a permit with very many entries be split."""
     plan = _plan(getattr(permits, job)(spark, small_dir))
-    for table in ("bldgstatuslog", "bldgappl"):
+    for table, expected in (("bldgstatuslog", 1), ("bldgappl", permit_scans)):
         scans = [line for line in plan.splitlines() if line.startswith("Location:") and f"/{table}." in line]
-        assert len(scans) == 1, (table, scans)
+        assert len(scans) == expected, (table, scans)
 
 
 def test_filters_and_columns_reach_the_scan(spark, small_dir):

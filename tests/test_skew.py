@@ -7,10 +7,12 @@ import datetime as dt
 import io
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from civicflow.operators.permits import milestone_interval
 from civicflow.plans import enforcement as E
+from civicflow.plans import permits as P
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "16",
@@ -90,3 +92,41 @@ def test_hot_permit_join_is_split_and_whole(spark, tmp_path):
     # The last end entry before issue is that of second 86398.
     assert [(r.rev_start_ts, r.rev_end_ts) for r in hot] == [(dt.datetime(2022, 1, 1), dt.datetime(2022, 1, 1, 23, 59, 58))]
     assert "isFinalPlan=true" in out.getvalue() and "AQEShuffleRead skewed" in out.getvalue()
+
+
+@pytest.mark.parametrize("job", [P.review_turnaround, P.review_turnaround_exact, P.review_cycles])
+def test_review_reports_split_a_hot_permit(spark, tmp_path, job):
+    """Half of all status entries belong to one permit; some have none."""
+    start = F.lit("2022-01-03").cast("timestamp_ntz")
+    spark.range(0, 20000).select(
+        F.col("id").alias("apbldgkey"), F.concat(F.lit("BLD-"), "id").alias("apno"), F.lit("PEXP hall").alias("apname"),
+        F.lit("Issued").alias("appl_milestone"), F.lit("1").alias("prclid"), F.lit("Electronic").alias("plansubmittal"),
+        start.alias("apdttm"), F.lit("2022-01-14").cast("timestamp_ntz").alias("issdttm"),
+    ).write.parquet(str(tmp_path / "bldgappl.parquet"))
+    spark.range(0, 400000).select(
+        F.when(F.col("id") % 2 == 0, F.lit(7)).otherwise(F.col("id") % 19000).alias("apbldgkey"),
+        F.when(F.col("id") % 4 < 2, F.lit("Under Review")).otherwise(F.lit("Contractor License")).alias("code"),
+        (start + F.make_dt_interval(secs=F.col("id"))).alias("statusdttm"),
+    ).repartition(8).write.parquet(str(tmp_path / "bldgstatuslog.parquet"))
+    before = {k: spark.conf.get(k, None) for k in SETTINGS}
+    for k, v in SETTINGS.items():
+        spark.conf.set(k, v)
+    try:
+        df = job(spark, str(tmp_path))
+        rows = {r.apno: r for r in df.collect()}
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(rows) == 20000
+    hot, none = rows["BLD-7"], rows["BLD-19500"]
+    if job is P.review_cycles:
+        assert (hot.review_cycles, none.review_cycles) == (100000 + len([i for i in range(7, 400000, 19000) if i % 4 == 1]), 0)
+    else:
+        assert (hot.wrk_days_under_rev, none.wrk_days_under_rev) == (5, None)
+    assert "isFinalPlan=true" in out.getvalue() and "AQEShuffleRead skewed" in out.getvalue()
