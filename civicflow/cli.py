@@ -18,10 +18,14 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civicflow.plans import analytics, census, enforcement, models, permits, productivity
+from civicflow.plans import (
+    analytics, caseload, census, enforcement, history, models, permits, productivity, publishing, reviews,
+)
 from civicflow.streaming import jobs as streams
 
-_MODULES = (enforcement, permits, productivity, census, analytics, models, streams)
+_MODULES = (
+    enforcement, permits, productivity, census, analytics, caseload, reviews, models, publishing, history, streams,
+)
 
 
 def jobs() -> dict:

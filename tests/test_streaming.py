@@ -2,6 +2,7 @@
 between; the final tables must equal the batch answer over the whole table,
 with nothing lost or counted twice."""
 
+import datetime as dt
 import os
 import shutil
 
@@ -10,7 +11,8 @@ import pytest
 
 from civicflow.plans import reference_sql
 from civicflow.streaming import jobs as J
-from tests.compare import assert_same_rows, duck
+from tests.compare import assert_same_frames, assert_same_rows, duck
+from tests.conftest import AS_OF
 
 JOBS = {
     "stream_case_intake_monthly": ("caseinfo", J.stream_case_intake_monthly, "adddttm"),
@@ -111,3 +113,28 @@ def test_unfinished_base_is_ignored(spark, small_dir, tmp_path):
     bogus = spark.createDataFrame([(1, "Bogus", None)], J.CURRENT_STATUS_SCHEMA)
     bogus.write.parquet(os.path.join(target, "base", "upto=999"))
     assert_same_rows(J.current_status_table(spark, target), expected)
+
+
+def test_overdue_inspections_after_a_restart(spark, small_dir, tmp_path):
+    """Inspections arrive before and after their cases, and take cases off the
+    list that were on it."""
+    expected = duck(small_dir, reference_sql("stream_overdue_inspections", AS_OF))
+    places = {}
+    for table, order in (("caseinfo", "adddttm"), ("caseinsp", "compdttm")):
+        places[table] = (_split(os.path.join(small_dir, f"{table}.parquet"), str(tmp_path / table), 4, order), tmp_path / f"{table}-in")
+        places[table][1].mkdir()
+    options = dict(
+        as_of=AS_OF, checkpoint=str(tmp_path / "cp"), target=str(tmp_path / "table"), max_files_per_trigger=1, compact_every=3,
+        cases_source=str(places["caseinfo"][1]), inspections_source=str(places["caseinsp"][1]),
+    )
+    sizes = []
+    for case_files, inspection_files in ((slice(0, 3), slice(0, 1)), (slice(3, 4), slice(1, 4)), (slice(0, 0), slice(0, 0))):
+        for (files, folder), part in zip(places.values(), (case_files, inspection_files)):
+            for f in files[part]:
+                shutil.copy(f, folder)
+        got = J.stream_overdue_inspections(spark, small_dir, **options).toPandas()
+        sizes.append(len(got))
+    assert_same_frames(got, expected)
+    assert sizes[0] != sizes[1] == sizes[2]
+    later = AS_OF + dt.timedelta(days=100)
+    assert_same_rows(J.overdue_inspections(spark, options["target"], later), duck(small_dir, reference_sql("stream_overdue_inspections", later)))
