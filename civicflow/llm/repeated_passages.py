@@ -36,6 +36,9 @@ from civicflow.session import materialize
 #: repeated; longer ones leave fewer strings to share an anchor.
 ANCHOR = 20
 
+#: Bytes of a row's tag.
+_TAG = 6
+
 #: Bytes of text whose runs are filed, or compared symbol by symbol, at a time.
 _STRETCH = 8 << 20
 _SUFFIXES = 1 << 20
@@ -93,7 +96,7 @@ def _file_runs(buckets: int, length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, tags = np.array(batch.column(0)), np.array(batch.column(1)).astype(np.uint16)
+            ids, tags = np.array(batch.column(0)), np.array(batch.column(1))
             data, offsets = tb.text_bytes(batch.column(2))
             parts, size = [], 0
             for i, j in tb.chunks(offsets):
@@ -116,7 +119,7 @@ def _filed(ids, tags, owner, start, size, anchor, text, buckets: int) -> pa.Reco
         own = order[edges[b]:edges[b + 1]]
         who, counts = np.unique(owner[own], return_counts=True)
         rows.append((
-            int(b), _planes(ids[who], 8), _planes(tags[who], 2), _planes(counts.astype(np.uint32), 4),
+            int(b), _planes(ids[who], 8), _planes(tags[who], _TAG), _planes(counts.astype(np.uint32), 4),
             _planes(anchor[own] >> _U(32), 4), _planes(text[own], 6), _planes(start[own], 4), size[own].tobytes(),
         ))
     names = [f.split()[0] for f in _ENTRY.split(", ")]
@@ -125,7 +128,7 @@ def _filed(ids, tags, owner, start, size, anchor, text, buckets: int) -> pa.Reco
     )
 
 
-_SPANS = "id long, tag int, ask boolean, starts array<int>, sizes array<int>"
+_SPANS = "id long, tag long, ask boolean, starts array<int>, sizes array<int>"
 
 
 def _span_rows(ids, tags, starts, sizes, ask: bool) -> pa.RecordBatch:
@@ -136,7 +139,7 @@ def _span_rows(ids, tags, starts, sizes, ask: bool) -> pa.RecordBatch:
     offsets = pa.array(np.append(first, len(ids)).astype(np.int32))
     lists = [pa.ListArray.from_arrays(offsets, pa.array(x.astype(np.int32))) for x in (starts, sizes)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(ids[first]), pa.array(tags[first].astype(np.int32)), pa.array(np.full(len(first), ask)), *lists],
+        [pa.array(ids[first]), pa.array(tags[first]), pa.array(np.full(len(first), ask)), *lists],
         ["id", "tag", "ask", "starts", "sizes"],
     )
 
@@ -162,7 +165,7 @@ def _compare_bucket(rows: list[dict]) -> Iterator[pa.RecordBatch]:
 
     counts = column("counts", 4, np.uint32)
     ids = np.repeat(column("ids", 8, np.int64), counts)
-    tags = np.repeat(column("tags", 2, np.uint16), counts)
+    tags = np.repeat(column("tags", _TAG, np.int64), counts)
     anchors, texts = column("anchors", 4, np.uint32), column("texts", 6, _U)
     starts, sizes = column("starts", 4, np.uint32), column("sizes", 1, np.uint8)
     order = np.lexsort((ids, texts, anchors))
@@ -211,7 +214,7 @@ def _fetch(length: int):
             key = anchor[first].view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(key), pa.array(at[first].astype(np.int32)), pa.array(ids, pa.int64()), pa.array(tags, pa.int32()),
+                    pa.array(key), pa.array(at[first].astype(np.int32)), pa.array(ids, pa.int64()), pa.array(tags, pa.int64()),
                     pa.array(starts, pa.list_(pa.int32())), pa.array(texts, pa.binary()),
                 ],
                 ["anchor", "at", "id", "tag", "starts", "run"],
@@ -376,10 +379,10 @@ def remove_repeated_passages(
     tb.limit_batches(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     text = F.col(text_col)
-    # The tag tells rows apart that share an id.
+    # The tag tells rows apart that share an id. Equal texts may share it.
     source = docs.select(
         F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.coalesce(F.crc32(text.cast("binary")) % 65536, F.lit(0)).cast("int").alias("tag"),
+        F.xxhash64(text).bitwiseAND((1 << 8 * _TAG) - 1).alias("tag"),
         text.alias("text"),
         F.struct(*carry or [F.lit(0).alias("none")]).alias("carried"),
     )
@@ -391,7 +394,7 @@ def remove_repeated_passages(
         .mapInArrow(_compare_runs, _SPANS),
         "passages",
     )
-    packed = source.mapInArrow(_pack, StructType.fromDDL("id long, tag int, packed binary").add(carried))
+    packed = source.mapInArrow(_pack, StructType.fromDDL("id long, tag long, packed binary").add(carried))
 
     def by_document(spans: DataFrame) -> DataFrame:
         return spans.groupBy("id", "tag").agg(F.collect_list("starts").alias("starts"), F.collect_list("sizes").alias("sizes"))
@@ -400,7 +403,7 @@ def remove_repeated_passages(
     partly = (
         packed.join(asked, ["id", "tag"])
         .select("id", "tag", "packed", "starts", "sizes")
-        .mapInArrow(_fetch(length), "anchor long, at int, id long, tag int, starts array<int>, run binary")
+        .mapInArrow(_fetch(length), "anchor long, at int, id long, tag long, starts array<int>, run binary")
         .repartition(buckets, "anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_owned_earlier(length), _SPANS)

@@ -71,6 +71,26 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_of_rows_without_an_id_of_their_own(spark):
+    """Enough rows for short tags of their texts to clash."""
+    rng = random.Random(12)
+    shared = sentence(rng, 12)
+    rows = [(1, shared)] + [(id_, f"{k} " + shared * (k % 3) + "x" * (k % 70)) for id_ in (None, 5) for k in range(700)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((str(r.doc_id), bytes(r.kept)) for r in repeated_passages.remove_repeated_passages(frame).collect())
+    seen, expected = set(), []
+    for id_ in (1, 5, None):
+        own = [t.encode() for i, t in rows if i == id_]
+        for raw in own:
+            gone = np.zeros(len(raw), bool)
+            for i in range(len(raw) - 49):
+                if raw[i:i + 50] in seen:
+                    gone[i:i + 50] = True
+            expected.append((str(id_), bytes(b for b, g in zip(raw, gone) if not g)))
+        seen.update(raw[i:i + 50] for raw in own for i in range(len(raw) - 49))
+    assert got == sorted(expected)
+
+
 def test_shared_intervals():
     rng = np.random.default_rng(3)
     text = rng.integers(97, 99, 400).astype(np.uint8)
