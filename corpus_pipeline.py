@@ -20,14 +20,26 @@ from civicflow.session import materialize
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that read like the trusted ones and hold no toxic passage."""
-    scored = classify_quality(docs, trusted_documents(spark, sf_dir), toxic_labels=toxic_labels(spark, sf_dir))
-    return scored.filter("accepted").select(docs.columns)
+    # Numbered names keep columns of any name apart from those that are added.
+    names = {c: f"column_{k}" for k, c in enumerate(docs.columns)}
+    scored = classify_quality(
+        docs.toDF(*names.values()), trusted_documents(spark, sf_dir), names["doc_id"], names["text"], names["lang"],
+        toxic_labels(spark, sf_dir),
+    )
+    return scored.filter("accepted").select(*[F.col(new).alias(c) for c, new in names.items()])
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id."""
-    copies = near_duplicate_groups(docs).filter("not kept").select("doc_id")
-    return docs.join(materialize(copies, "pipeline"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near copies, that with the smallest id. Of
+    rows that share id and text, or text alone without an id, one stays."""
+    groups = materialize(near_duplicate_groups(docs).select("doc_id", "kept"), "pipeline")
+    copies = groups.filter("not kept").select("doc_id").distinct()
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    again = groups.groupBy(F.col("doc_id").alias("_again")).count().filter("count > 1").select("_again")
+    if again.isEmpty():
+        return left
+    same = F.col("doc_id").eqNullSafe(F.col("_again"))
+    return left.join(again, same, "left_anti").unionByName(left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
