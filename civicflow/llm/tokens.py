@@ -90,9 +90,13 @@ class WordEncoder:
         starts, ends, first = tb.words(data, offsets)
         if not len(starts):
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        kinds, example, kind = np.unique(
-            tb.SubstringHash(tb.LOWER[data]).of(starts, ends), return_index=True, return_inverse=True
-        )
+        hashes = tb.SubstringHash(tb.LOWER[data]).of(starts, ends)
+        # Letter case matters in special tokens alone, which begin with "<|".
+        marks = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+        if len(marks):
+            special = np.unique(np.searchsorted(starts, marks, "right") - 1)
+            hashes[special] = tb.SubstringHash(data).of(starts[special], ends[special])
+        kinds, example, kind = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self._hashes) > self.PIECES:
             self._forget()
         at = np.searchsorted(self._hashes, kinds)

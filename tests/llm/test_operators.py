@@ -137,12 +137,32 @@ def test_copies_of_one_text_are_found_through_it(spark):
     assert linked <= {r.doc_id for r in found if r.component_id == 0}
 
 
+def test_near_copies_in_a_crowd_around_one_passage(spark):
+    """9,000 documents hold one passage, which makes strangers 0.70 similar. A
+    third of them have a near copy at 0.755."""
+    passage = [f"c{k}" for k in range(240)]
+    rows = []
+    for k in range(3000):
+        own = [f"a{k}-{i}" for i in range(50)]
+        for i, tail in enumerate((own, [f"b{k}-{i}" for i in range(50)], own[:10] + [f"d{k}-{i}" for i in range(40)])):
+            rows.append((3 * k + i, " ".join(passage + tail)))
+    words = [rows[k][1].split() for k in range(3)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in words]
+    similar = [len(sets[0] & s) / len(sets[0] | s) for s in sets]
+    assert similar[1] < 0.71 and 0.75 < similar[2] < 0.76
+    group = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    ).collect()}
+    assert sum(group[3 * k + 2] == 3 * k for k in range(3000)) >= 2990
+    assert all(group[3 * k + 1] == 3 * k + 1 for k in range(3000))
+
+
 def test_tokens_equal_those_of_whole_texts():
     import pyarrow as pa
     from civicflow.llm import textbytes
 
     whole = Tokenizer.from_file(tokens.vocabulary_path())
-    odd = ["It's 12½ o'clock", "Σας ΑΣ", "a<|endoftext|>b c", "x\u00a0y\x85z", "中文 text", "e\u0301 é", None, ""] + texts()
+    odd = ["It's 12½ o'clock", "Σας ΑΣ", "a<|endoftext|>b c", "<|endoftext|> <|ENDOFTEXT|> A<|EndOfText|>", "<|ENDOFTEXT|>", "x\u00a0y\x85z", "中文 text", "e\u0301 é", None, ""] + texts()
     ids, at = tokens.WordEncoder(tokens.vocabulary_path()).encode(*textbytes.text_bytes(pa.array(odd, pa.string())))
     for text, s, e in zip(odd, at, at[1:]):
         assert ids[s:e].tolist() == whole.encode(text or "", add_special_tokens=False).ids
@@ -355,3 +375,22 @@ def test_pipeline(spark, docs, tmp_path):
     left = {r.doc_id for r in current.collect()}
     assert 10 not in left and len(left) > 50
     assert {r.doc_id for r in corpus_pipeline.run(spark, tables).collect()} == left
+
+
+def test_pipeline_takes_any_columns_and_rows(spark, tmp_path):
+    import corpus_pipeline
+
+    tables, rng = str(tmp_path), random.Random(6)
+    rows = [(k, sentence(rng, 90), "en", 1.5, True, "x") for k in range(40)]
+    rows += [rows[3], rows[3], (None, None, None, None, None, None), (None, rows[5][1] + " More.", "en", 0.0, False, "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, surprise double, accepted boolean, perplexity string")
+    docs.selectExpr("doc_id", "1 quality", "0 toxic").write.parquet(f"{tables}/labels.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
+    for name, table in (("some", docs), ("none", docs.limit(0))):
+        current = table
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            current = corpus_pipeline.materialize(stage(spark, current, tables))
+            assert current.columns == docs.columns
+        ids = [r.doc_id for r in current.collect()]
+        assert (sorted(i for i in ids if i is not None) == list(range(40))) if name == "some" else not ids
+        corpus_pipeline.STAGES[-1][1](spark, current, tables).collect()
