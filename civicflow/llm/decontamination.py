@@ -26,8 +26,10 @@ from civicflow.llm import textbytes as tb
 #: One edit is allowed for so many bytes of an item; also the least length of
 #: its pieces. Shorter pieces would occur in clean text all the time.
 BYTES_PER_EDIT = 16
-#: Shorter items say nothing about where a text comes from; they are skipped.
+#: Shorter items have no room for edits and are searched for word for word.
 LEAST_ITEM = 40
+#: Items of fewer words say nothing about where a text comes from, and are skipped.
+LEAST_WORDS = 4
 #: Items that are searched for in one pass over the documents.
 ITEMS_PER_PASS = 20_000
 
@@ -78,10 +80,12 @@ class _Items:
     def __init__(self, items: list[tuple[int, str]]):
         data, offsets = tb.text_bytes(pc.utf8_lower(pa.array([text for _, text in items], pa.string())))
         plain, bounds = normalise(data, offsets)
-        self.items, pieces = [], []
+        self.items, pieces, short = [], [], defaultdict(list)
         for (number, _), s, e in zip(items, bounds.tolist(), bounds[1:].tolist()):
             text = plain[s:e].tobytes().strip()
             if len(text) < LEAST_ITEM:
+                if text.count(b" ") + 1 >= LEAST_WORDS:
+                    short[len(text)].append((number, text))
                 continue
             budget = len(text) // BYTES_PER_EDIT - 1
             cuts = [len(text) * k // (budget + 1) for k in range(budget + 1)]
@@ -95,6 +99,30 @@ class _Items:
         self.pieces = [pieces[k][:2] for k in order.tolist()]
         self.likely = np.zeros(1 << 20, bool)
         self.likely[self.hashes >> np.uint64(44)] = True
+        #: For each length, hashes of the short items in order, and the items.
+        self.short = {}
+        for size, found in short.items():
+            where = np.arange(len(found)) * size
+            hashes = tb.SubstringHash(np.frombuffer(b"".join(t for _, t in found), np.uint8)).of(where, where + size)
+            order = np.argsort(hashes)
+            self.short[size] = hashes[order], np.array([n for n, _ in found])[order]
+
+    def search_short(self, plain: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, item, 0) of each short item that stands in a text as whole words."""
+        if not self.short or not len(plain):
+            return
+        starts, ends, first = tb.words(plain, offsets)
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+        closes = np.zeros(len(plain) + LEAST_ITEM + 1, bool)
+        closes[ends] = True
+        hashes = tb.SubstringHash(plain)
+        for size, (known, numbers) in self.short.items():
+            at = np.flatnonzero(closes[starts + size] & (starts + size <= offsets[1:][text]))
+            own = hashes.of(starts[at], starts[at] + size)
+            low, high = np.searchsorted(known, own), np.searchsorted(known, own, "right")
+            hits = np.flatnonzero(high > low)
+            found = {(int(text[at[k]]), int(n)) for k in hits for n in numbers[low[k]:high[k]]}
+            yield from ((t, n, 0) for t, n in sorted(found))
 
     def search(self, plain: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(text, item, edits) of each item that a text holds."""
@@ -136,6 +164,7 @@ def _search(items: list[tuple[int, str]]):
             for i, j in tb.chunks(offsets):
                 plain, bounds = normalise(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i])
                 rows += [(ids[i + t], item, edits) for t, item, edits in wanted.search(plain, bounds)]
+                rows += [(ids[i + t], item, edits) for t, item, edits in wanted.search_short(plain, bounds)]
             columns = list(zip(*rows)) if rows else [()] * 3
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "item", "edits"])
 
@@ -149,8 +178,9 @@ def find_benchmark_items(
     ``item_col`` and edits, the distance of the closest passage.
 
     Items are searched for ITEMS_PER_PASS at a time, so that what each task
-    holds of them is bounded; every pass reads all documents. Null and short
-    items are skipped, null and empty texts hold none. Ids may be null; rows
+    holds of them is bounded; every pass reads all documents. Items of fewer
+    than LEAST_ITEM bytes must stand in a text word for word; null ones and those
+    of fewer than LEAST_WORDS words are skipped. Null and empty texts hold none. Ids may be null; rows
     that repeat an id are searched one by one. Further columns are ignored."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     found, items = None, []

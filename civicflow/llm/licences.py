@@ -4,7 +4,9 @@ Each line, each paragraph and each whole text is compared with licence
 templates by the Dice coefficient of their sets of word bigrams, on text whose
 case and punctuation don't count. Two sets of very different size cannot reach
 the threshold, so most templates are ruled out by size alone, and most passages
-by how few of their bigrams any template has.
+by how few of their bigrams any template has. Elsewhere, in the middle of a line
+or across the lines of a comment, windows as long as a template are compared with
+it, at places where enough of its bigrams stand together.
 """
 
 from __future__ import annotations
@@ -38,6 +40,31 @@ class _Templates:
         self.sets = [np.unique(pairs[owner == k]) for k in range(len(templates))]
         self.all = np.unique(pairs)
 
+    def windows(self, plain: np.ndarray, offsets: np.ndarray, least: float) -> Iterator[tuple[float, str, int, int]]:
+        """(Dice coefficient, licence, start, end) of every window that reads
+        like a template and is as long, by bytes of ``plain``."""
+        starts, ends, first = tb.words(plain, offsets)
+        pairs, text = bigrams(plain, offsets)
+        if not len(pairs):
+            return
+        place = np.minimum(np.searchsorted(self.all, pairs), len(self.all) - 1)
+        hits = np.flatnonzero(self.all[place] == pairs)
+        # The word that each bigram starts with.
+        owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+        word = np.flatnonzero(owner[:-1] == owner[1:])
+        for name, own in zip(self.names, self.sets):
+            size = len(own)
+            at = hits[np.isin(pairs[hits], own, assume_unique=False)]
+            if not len(at):
+                continue
+            close = np.searchsorted(at, at + size) - np.arange(len(at)) >= least * size
+            for s in at[close].tolist():
+                e = min(s + size, int(np.searchsorted(text, text[s], "right")))
+                window = np.unique(pairs[s:e])
+                dice = 2 * len(np.intersect1d(window, own, assume_unique=True)) / (len(window) + size)
+                if dice >= least:
+                    yield dice, name, int(starts[word[s]]), int(ends[word[e - 1] + 1])
+
     def matches(self, plain: np.ndarray, offsets: np.ndarray, least: float) -> Iterator[tuple[int, str, float]]:
         """(passage, licence, Dice coefficient) of the best template for each
         passage that has one."""
@@ -86,6 +113,17 @@ def _scan(templates: Sequence[tuple[str, str]], least: float):
                         seen.add(where)
                         text = int(np.searchsorted(texts, where[0], "right")) - 1
                         rows.append((ids[i + text], name, dice, unit, where[0] - int(texts[text]), where[1] - int(texts[text])))
+                # Of windows that overlap, the best one counts, and none where a
+                # whole passage was found.
+                taken = np.zeros(len(plain), bool)
+                for s, e in seen:
+                    taken[s:e] = True
+                for dice, name, s, e in sorted(licences.windows(plain, texts, least), key=lambda w: (-w[0], w[2] - w[3], w[2])):
+                    if taken[s:e].any():
+                        continue
+                    taken[s:e] = True
+                    text = int(np.searchsorted(texts, s, "right")) - 1
+                    rows.append((ids[i + text], name, dice, "words", s - int(texts[text]), e - int(texts[text])))
             columns = list(zip(*rows)) if rows else [()] * 6
             kinds = (pa.int64(), pa.string(), pa.float64(), pa.string(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -100,7 +138,7 @@ def find_licences(
     templates: Sequence[tuple[str, str]] = tuple(TEMPLATES), least: float = LEAST_DICE,
 ) -> DataFrame:
     """One row per passage that reads like a licence: ``id_col``, licence,
-    dice, unit (line, paragraph or text) and the passage's bytes, start to
+    dice, unit (line, paragraph, text, or words for a part of them) and the passage's bytes, start to
     end. A null or empty text has none, nor has a passage of one word. Ids may
     be null or repeat. Further columns of ``docs`` are ignored."""
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)).mapInArrow(

@@ -311,6 +311,28 @@ def test_benchmark_items(spark, docs, empty):
     assert decontamination.find_benchmark_items(empty, benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = [(1, "What is the capital of Peru?"), (2, "Is it so?"), (3, "the capital of Peru"), (4, "What is the capital of Peru?")]
+    held = [(1, "Quiz: what is the\ncapital of PERU"), (2, "what is the capital of Peruvia"), (3, "Somewhat is the capital of Peru."), (4, ""), (5, None)]
+    found = decontamination.find_benchmark_items(
+        spark.createDataFrame(held, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r.doc_id, r.item_id, r.edits) for r in found.collect()) == [(1, 1, 0), (1, 3, 0), (1, 4, 0), (3, 3, 0)]
+
+
+def test_licences_within_lines_and_comments(spark):
+    rows = [
+        (1, "Copyright 2024 Jane Doe. Released under the MIT License."), (2, "Licensed under the MIT license"),
+        (3, "x = 1\n# This program is free software: you can redistribute it\n# and/or modify it under the terms of the GNU General Public\n"
+            "# License as published by the Free Software Foundation, either\n# version 3 of the License, or (at your option) any later version.\ny = 2"),
+        (4, "All of this work is licensed under the GNU General Public License, version 2. See there."), (5, "The MIT in the license plate was released."),
+    ]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(1, "MIT"), (2, "MIT"), (3, "GPL-3.0"), (4, "GPL-2.0")]
+    first = next(r for r in found if r.doc_id == 1)
+    assert rows[0][1][first.start:first.end] == "Released under the MIT License"
+
+
 def test_licences(spark, docs, empty):
     rows = [(1, "Some prose here.\nReleased  under the MIT license\nMore."), (2, "licensed under cc by-sa 4.0"), (3, "The licence of the river is old."), (4, None), (5, "License")]
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
