@@ -425,7 +425,7 @@ def case_rate_by_block_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     residents = F.when(F.col("B01001_001E").rlike(r"^[0-9]+\z"), F.col("B01001_001E").try_cast("bigint"))
     # NULL is the smallest value, so a number of the latest response wins.
     population = (
-        CS.accepted_rows(t.census_payloads, ["GEO_ID", "B01001_001E"])
+        CS.accepted_rows(t.census_payloads)
         .groupBy(F.col("GEO_ID").alias("geo_id"))
         .agg(F.max(F.struct("payload_id", residents.alias("population"))).alias("latest"))
         .select("geo_id", "latest.population")

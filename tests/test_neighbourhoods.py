@@ -2,6 +2,7 @@
 for the tests."""
 
 import datetime as dt
+import json
 import math
 
 from civicflow.plans import analytics
@@ -44,3 +45,18 @@ def test_note_stamps(spark, tmp_path):
     write_tables(spark, str(tmp_path), {"caselog": notes, "staff": []})
     rows = analytics.log_notes_by_staff_month(spark, str(tmp_path)).collect()
     assert [tuple(r) for r in rows] == [("ABC2", None, 2021, 3, 3, 2)]
+
+
+def test_case_rate_uses_accepted_responses_only(spark, tmp_path):
+    """The later response lacks columns that the census ingest requires."""
+    header = ["NAME", "GEO_ID", "B01001_001E", "B01001_002E", "B01001_026E", "state", "county", "tract", "block group"]
+    whole = [header, ["Block Group 1", "G1", "100", "50", "50", "12", "095", "1", "1"]]
+    part = [["GEO_ID", "B01001_001E"], ["G1", "999"]]
+    permit = [None] * 16
+    permit[0], permit[1], permit[6], permit[7] = 1, "BLD-1", 5, "P1"
+    write_tables(spark, str(tmp_path), {
+        "caseinfo": [case(1, None, None)], "bldgappl": [tuple(permit)], "parcelroll": [("P1", None, *[None] * 5, "G1")],
+        "census_payloads": [("a", 200, json.dumps(whole)), ("b", 200, json.dumps(part))],
+    })
+    rows = analytics.case_rate_by_block_group(spark, str(tmp_path)).collect()
+    assert [tuple(r) for r in rows] == [(2024, "G1", 1, 100, 10.0)]
