@@ -416,3 +416,25 @@ def test_pipeline_takes_any_columns_and_rows(spark, tmp_path):
         ids = [r.doc_id for r in current.collect()]
         assert (sorted(i for i in ids if i is not None) == list(range(40))) if name == "some" else not ids
         corpus_pipeline.STAGES[-1][1](spark, current, tables).collect()
+
+
+def test_similar_documents_share_one_of_their_rarest_shingles(spark):
+    """Every pair above the threshold, and few others, against all pairs."""
+    rng = random.Random(21)
+    passage = [f"p{k}" for k in range(30)]
+    sets, rows = {}, []
+    for k in range(300):
+        own = [f"w{rng.randrange(60)}" for _ in range(60)]
+        for i in range(2):
+            words = passage + own
+            for place in rng.sample(range(30, 90), 2 * i):
+                words[place] = f"edit{k}"
+            rows.append((2 * k + i, " ".join(words)))
+            sets[2 * k + i] = {tuple(words[j:j + 5]) for j in range(len(words) - 4)}
+    rare = near_duplicates._rarest_shingles(spark.createDataFrame(rows, "id long, text string").repartition(3)).collect()
+    held = {}
+    for r in rare:
+        held.setdefault(r.shingle, set()).add(r.id)
+    met = {(a, b) for ids in held.values() for a in ids for b in ids if a < b}
+    similar = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert len(similar) > 200 and similar <= met and len(met) < 400
