@@ -191,15 +191,15 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fetch(length: int):
-    """(id, tag, packed, starts, sizes) to (anchor, at, id, tag, starts,
-    run): each text once for a document, with the place of its anchor and all
+    """(id, tag, packed, starts, sizes, carried) to (anchor, at, id, tag,
+    starts, run): each text once for a document, with the place of its anchor and all
     its places there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             out = []
-            for id_, tag, packed, starts, sizes in zip(*(c.to_pylist() for c in batch.columns)):
+            for id_, tag, packed, starts, sizes in zip(*(c.to_pylist() for c in batch.columns[:5])):
                 text, places = expand(packed), defaultdict(list)
                 for s, n in zip(starts, sizes):
                     places[text[s:s + n + length - 1]].append(s)
@@ -394,15 +394,18 @@ def remove_repeated_passages(
         .mapInArrow(_compare_runs, _SPANS),
         "passages",
     )
+    # Both joins below take the same columns and rows of this side by merging,
+    # so that Spark packs and shuffles the texts once for the two.
     packed = source.mapInArrow(_pack, StructType.fromDDL("id long, tag long, packed binary").add(carried))
+    packed = packed.filter("id is not null and tag is not null")
 
     def by_document(spans: DataFrame) -> DataFrame:
         return spans.groupBy("id", "tag").agg(F.collect_list("starts").alias("starts"), F.collect_list("sizes").alias("sizes"))
 
     asked = by_document(found.filter("ask")).select("id", "tag", F.flatten("starts").alias("starts"), F.flatten("sizes").alias("sizes"))
     partly = (
-        packed.join(asked, ["id", "tag"])
-        .select("id", "tag", "packed", "starts", "sizes")
+        packed.join(asked.hint("merge"), ["id", "tag"])
+        .select("id", "tag", "packed", "starts", "sizes", "carried")
         .mapInArrow(_fetch(length), "anchor long, at int, id long, tag long, starts array<int>, run binary")
         .repartition(buckets, "anchor")
         .sortWithinPartitions("anchor")
@@ -410,7 +413,7 @@ def remove_repeated_passages(
     )
     spans = by_document(found.filter("not ask").unionByName(partly))
     return (
-        packed.join(spans, ["id", "tag"], "left")
+        packed.join(spans.hint("merge"), ["id", "tag"], "left")
         .select("id", "packed", "starts", "sizes", "carried")
         .mapInArrow(
             _cut(length),
