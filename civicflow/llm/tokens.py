@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import os
 import re
 
@@ -36,8 +35,6 @@ class WordEncoder:
 
     #: Remembered pieces (about 25 bytes each); beyond it the memory starts anew.
     PIECES = 6_000_000
-    #: Remembered words that pieces consist of (about 200 bytes each).
-    WORDS = 300_000
 
     def __init__(self, path: str, plain_specials: bool = False):
         self._whole = Tokenizer.from_file(path)
@@ -48,45 +45,40 @@ class WordEncoder:
         for piece, number in vocabulary.items():
             self.ends_word[number] = piece.endswith("</w>")
             self.ends_sentence[number] = piece.endswith("</w>") and piece[0] in ".!?"
-        self._words: dict[str, list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
         self._hashes = np.zeros(0, np.uint64)
         self._starts = np.zeros(0, np.int64)
         self._counts = np.zeros(0, np.int64)
-        self._ids = np.zeros(0, np.uint32)
+        self._ids = [np.zeros(0, np.uint32)]
         self._size = 0
 
-    def _encode_words(self, words: list[str]) -> None:
-        """Remember the ids of lower-case words that pieces consist of."""
-        for i in range(0, len(words), 20_000):
-            own = words[i:i + 20_000]
-            ids = self._whole.encode_batch_fast([" ".join(own)], add_special_tokens=False)[0].ids
-            ends = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
-            self._words.update((w, ids[s:e]) for w, s, e in zip(own, [0, *ends], ends))
-
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
-        """The ids of pieces without white space. Pieces differ more than the
-        words in them, so each word is encoded once."""
+    def _encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
+        """The ids of pieces without white space."""
         plain = [_WORD.findall(p.lower()) if _PLAIN.match(p) and "<|" not in p else None for p in pieces]
-        if len(self._words) > self.WORDS:
-            self._words.clear()
-        known = self._words
-        self._encode_words(list({w for piece in plain if piece for w in piece if w not in known}))
-        return [
-            self._whole.encode(piece, add_special_tokens=False).ids if own is None
-            else known[own[0]] if len(own) == 1 else [i for w in own for i in known[w]]
-            for piece, own in zip(pieces, plain)
-        ]
+        words = [w for piece in plain if piece for w in piece]
+        ids = [np.zeros(0, np.uint32)]
+        for i in range(0, len(words), 20_000):
+            encoded = self._whole.encode_batch_fast([" ".join(words[i:i + 20_000])], add_special_tokens=False)
+            ids.append(np.array(encoded[0].ids, np.uint32))
+        ids = np.concatenate(ids)
+        ends = np.concatenate(([0], np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+        out, at = [], 0
+        for piece, own in zip(pieces, plain):
+            if own is None:
+                out.append(np.array(self._whole.encode(piece, add_special_tokens=False).ids, np.uint32))
+            else:
+                out.append(ids[ends[at]:ends[at + len(own)]])
+                at += len(own)
+        return out
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
         found = self._encode_pieces(pieces)
         counts = np.array([len(x) for x in found])
         starts = self._size + np.concatenate(([0], np.cumsum(counts)[:-1]))
-        fresh = np.fromiter(itertools.chain.from_iterable(found), np.uint32, int(counts.sum()))
-        self._ids = np.concatenate((self._ids, fresh))
-        self._size = len(self._ids)
+        self._ids = [np.concatenate(self._ids + found)]
+        self._size = len(self._ids[0])
         hashes = np.concatenate((self._hashes, hashes))
         order = np.argsort(hashes, kind="stable")
         self._hashes = hashes[order]
@@ -119,7 +111,7 @@ class WordEncoder:
         counts = self._counts[at][kind]
         bounds = np.concatenate(([0], np.cumsum(counts)))
         source = np.arange(bounds[-1]) + np.repeat(self._starts[at][kind] - bounds[:-1], counts)
-        return self._ids[source], bounds[first]
+        return self._ids[0][source], bounds[first]
 
     def encode_text(self, text: str) -> np.ndarray:
         return self.encode(*tb.text_bytes(pa.array([text])))[0]
