@@ -13,7 +13,7 @@ execution instead of forcing it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civicflow.functions import text as T
@@ -44,3 +44,34 @@ def resolve_names(df: DataFrame, id_col: str, staff: DataFrame, out_col: str, ac
     if active_only:
         name = F.coalesce(name, F.lit(""))
     return joined.withColumn(out_col, name).drop("_staff_key", "_staff_name")
+
+
+def _without_one(key: str) -> Column:
+    """The text in ``key`` and what is left of it without any one character."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(key)), lambda i: F.overlay(key, F.lit(""), i, F.lit(1)))
+    return F.array_distinct(F.concat(F.array(key), shorter))
+
+
+def _swapped(a: str, b: str) -> Column:
+    """Whether ``a`` is ``b`` with two adjacent characters exchanged."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(a) - 1, F.lit(1)))
+    return F.exists(places, lambda i: F.overlay(a, F.reverse(F.substring(a, i, F.lit(2))), i, F.lit(2)) == F.col(b))
+
+
+def ids_within_one_edit(typed: DataFrame, staff: DataFrame, id_col: str = "typed_id") -> DataFrame:
+    """Columns ``id_key``, ``empid`` and ``fullname``: each employee whose id
+    is one typing error away from a value of ``id_col``, both folded. An error
+    is a missing, extra or wrong character, or two adjacent ones exchanged.
+
+    Two such ids always have a text in common once each may lose a character,
+    so they meet in a plain equality join over those texts. Blank ids are left
+    out."""
+    keys = typed.select(T.fold(id_col).alias("id_key")).filter(F.col("id_key") != "").distinct()
+    known = staff.select(T.fold("empid").alias("empid_key"), "empid", "fullname").filter(F.col("empid_key") != "")
+    met = (
+        keys.withColumn("part", F.explode(_without_one("id_key")))
+        .join(known.withColumn("part", F.explode(_without_one("empid_key"))), "part")
+        .filter(F.col("id_key") != F.col("empid_key"))
+    )
+    near = (F.levenshtein("id_key", "empid_key") == 1) | _swapped("id_key", "empid_key")
+    return met.filter(near).select("id_key", "empid", "fullname").distinct()

@@ -200,3 +200,21 @@ def unresolved_staff_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     known = t.staff.select(T.fold("empid").alias("_key"))
     return typed.join(known, T.fold("typed_id") == F.col("_key"), "left_anti")
+
+
+def staff_id_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who may be meant by each typed staff id that matches no one: the
+    employees whose id is one typing error away.
+
+    One row per source, typed id and suggestion, with the number of rows that
+    carry the id and of suggestions for it. An id without any has one row, with
+    0 suggestions and a NULL empid. A single suggestion can be applied as it
+    is; several need someone to look."""
+    unknown = unresolved_staff_ids(spark, tables_dir)
+    near = ST.ids_within_one_edit(unknown, Tables(spark, tables_dir).staff)
+    counts = near.groupBy("id_key").agg(F.count(F.lit(1)).alias("suggestions"))
+    return (
+        unknown.withColumn("id_key", T.fold("typed_id"))
+        .join(near.join(counts, "id_key"), "id_key", "left")
+        .select("source", "typed_id", "rows", F.coalesce("suggestions", F.lit(0)).cast("long").alias("suggestions"), "empid", "fullname")
+    )

@@ -23,7 +23,7 @@ LAZY_JOBS = {
     ]},
     **{n: getattr(productivity, n) for n in [
         "noc_approvals_by_staff_month", "license_completions_by_tech_month", "approvals_by_weekday_hour",
-        "license_type_catalog", "unresolved_staff_ids",
+        "license_type_catalog", "unresolved_staff_ids", "staff_id_suggestions",
     ]},
     **{n: getattr(census, n) for n in [
         "census_block_groups", "census_payload_rejects", "census_header_catalog", "census_county_population",

@@ -26,7 +26,7 @@ def test_summaries(spark, request, which, name):
 
 
 @pytest.mark.parametrize("which", ["odd_dir", "small_dir"])
-@pytest.mark.parametrize("name", ["license_type_catalog", "unresolved_staff_ids"])
+@pytest.mark.parametrize("name", ["license_type_catalog", "unresolved_staff_ids", "staff_id_suggestions"])
 def test_catalogs(spark, request, which, name):
     d = request.getfixturevalue(which)
     assert_same_rows(getattr(P, name)(spark, d), duck(d, reference_sql(name)))
