@@ -4,8 +4,9 @@ A rolling gear hash cuts a text into short chunks where the hash of the last 16
 bytes shows a pattern, so an inserted or removed passage changes only the
 chunks around it. Chunk sizes are normalised: the pattern is rarer before the
 usual size than after it. The fingerprint is the set of chunk digests, each
-with the bytes it stands for; likeness is the share of bytes in chunks that
-both texts hold.
+with the bytes it stands for. The bytes in chunks that both texts hold measure
+containment, as a share of either text's own bytes, and likeness, as a share of
+the larger text's. An excerpt is contained in its source but not much like it.
 """
 
 from __future__ import annotations
@@ -91,23 +92,33 @@ def _written(sets: tuple[np.ndarray, np.ndarray], count: int) -> list[str]:
     return [base64.b64encode(entries[s:e].tobytes()).decode() for s, e in zip(bounds, bounds[1:])]
 
 
-def _likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], count: int) -> np.ndarray:
-    """Shared bytes over those of the larger text, for texts in one order. Two
-    empty texts are alike."""
+def _containment(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], count: int) -> list[np.ndarray]:
+    """For texts in one order: the shared bytes over those of the larger text,
+    of the text in a, and of that in b. An empty text is contained in any, and
+    alike to an empty one."""
     _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     number = lambda keys: (keys >> np.uint64(32)).astype(np.int64)
     shared = np.bincount(number(a[0][i]), np.minimum(a[1][i], b[1][j]), count)
-    most = np.maximum(np.bincount(number(a[0]), a[1], count), np.bincount(number(b[0]), b[1], count))
-    return np.where(most > 0, shared / np.maximum(most, 1), 1.0)
+    sizes = [np.bincount(number(keys), size, count) for keys, size in (a, b)]
+    return [np.where(size > 0, shared / np.maximum(size, 1), 1.0) for size in (np.maximum(*sizes), *sizes)]
 
 
-def fingerprint_likeness(a: str, b: str) -> float:
-    """Likeness of two written fingerprints, from 0 to 1."""
+def _compared(a: str, b: str) -> list[float]:
     sets = []
     for text in (a, b):
         entries = np.frombuffer(base64.b64decode(text), _ENTRY)
         sets.append((entries["digest"].astype(np.uint64), entries["size"].astype(float)))
-    return float(_likeness(*sets, 1)[0])
+    return [float(share[0]) for share in _containment(*sets, 1)]
+
+
+def fingerprint_likeness(a: str, b: str) -> float:
+    """Likeness of two written fingerprints, from 0 to 1."""
+    return _compared(a, b)[0]
+
+
+def fingerprint_containment(a: str, b: str) -> float:
+    """Share of the text behind fingerprint a that the text behind b holds."""
+    return _compared(a, b)[1]
 
 
 def _with_tail(text: str, following: str) -> str:
@@ -118,7 +129,8 @@ def _with_tail(text: str, following: str) -> str:
 
 _RESULT = (
     "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-    "near_edited double, near_next double"
+    "near_edited double, within_edited double, holds_edited double, "
+    "near_next double, within_next double, holds_next double"
 )
 
 
@@ -143,7 +155,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()),
                     pa.array([hashlib.sha256(t.encode()).hexdigest() for t in edited]),
                     pa.array(_written(own, n)), pa.array(_written(other, n)),
-                    pa.array(_likeness(own, other, n)), pa.array(_likeness(own, after, n)),
+                    *map(pa.array, _containment(own, other, n)), *map(pa.array, _containment(own, after, n)),
                 ],
                 [f.split()[0] for f in _RESULT.split(", ")],
             )
@@ -153,7 +165,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprint every text, and compare it with an edited copy, whose last
     third comes from the next document by falling id, and with that next
-    document. The first document follows the last.
+    document. The first document follows the last. For both, ``near_`` is the
+    likeness, ``within_`` the share of the text that the other one holds, and
+    ``holds_`` the share of the other one that the text holds.
 
     A null text is empty, with an empty fingerprint. A null id comes last.
     Documents that share an id follow each other in any order. Further columns

@@ -245,6 +245,40 @@ def test_fingerprints(docs, empty):
     assert fingerprints.compare_with_next(empty).count() == 0
 
 
+def test_an_excerpt_is_contained_in_its_source(spark):
+    rng = random.Random(8)
+    # A few chunks at the ends of an excerpt differ, whatever its length.
+    source = sentence(rng, 40000)
+    excerpt = source[90000:105000]
+    frame = spark.createDataFrame([(2, excerpt), (1, source), (0, None)], "doc_id long, text string")
+    got = by_id(fingerprints.compare_with_next(frame))
+    assert got[2].within_next > 0.95 and got[2].holds_next < 0.15 and got[2].near_next < 0.15
+    assert got[2].within_next == fingerprints.fingerprint_containment(got[2].fingerprint, got[1].fingerprint)
+    assert got[2].holds_next == fingerprints.fingerprint_containment(got[1].fingerprint, got[2].fingerprint)
+    assert (got[1].within_next, got[1].holds_next, got[1].near_next) == (0, 1, 0)
+
+
+def test_chunks_end_where_a_byte_by_byte_loop_ends_them():
+    data = "".join(t or "" for t in texts()).encode() + b"x" * 500
+    bounds = [0, 0, 10, 5000, len(data)]
+    expected = []
+    for text, (start, stop) in enumerate(zip(bounds, bounds[1:])):
+        while start < stop:
+            end = start
+            while end < stop:
+                end += 1
+                size = end - start
+                last = data[end - fingerprints.LEAST:end]
+                h = sum(int(fingerprints._GEAR[b]) << (len(last) - 1 - k) for k, b in enumerate(last)) % 2**32
+                bits = fingerprints.RARE_BITS if size < fingerprints.USUAL else fingerprints.FREQUENT_BITS
+                if size == fingerprints.MOST or size >= fingerprints.LEAST and h >> (32 - bits) == 0:
+                    break
+            expected.append((text, end))
+            start = end
+    got = fingerprints.chunk_ends(np.frombuffer(data, np.uint8), np.array(bounds))
+    assert list(zip(*(x.tolist() for x in got))) == expected
+
+
 def test_archives(spark, tmp_path):
     page = "<p>" + "copy " * 40
     rows = [(5, "http://a/", page), (2, "http://b/\r\nX: y", page), (9, None, page), (1, "http://c/", "short"), (3, "u", "short"), (4, "u", None), (6, "u", "é\r\n\r\nWARC/1.1\r\n" * 30)]
@@ -283,6 +317,49 @@ def test_url_filter(spark):
     assert url_reputation.judge_pages(pages, outcomes.limit(0)).filter("verdict = 'allow'").count() == 8
 
 
+def test_reputation_of_hosts(spark):
+    """Shares worked out host by host, with weights from a plain loop."""
+    rng = random.Random(3)
+    hosts = {f"{s}.site{d}.{t}": (t, d) for t in ("com", "co.uk", "org.br") for d in range(8) for s in ("a", "b", "c.d")}
+    lean = {key: rng.random() ** 2 for key in set(hosts.values())}
+    pages = [(h, rng.random() < (lean[key] + rng.random()) / 2) for h, key in hosts.items() for _ in range(rng.randrange(1, 30))]
+    frame = spark.createDataFrame([(h, b, 7, "clash") for h, b in pages] + [(None, True, 0, ""), ("", True, 0, ""), ("a.com", None, 0, "")],
+                                  "host string, bad boolean, pages long, domain string")
+
+    def totals(key):
+        found = {}
+        for h, b in pages:
+            n, k = found.get(key(h), (0, 0))
+            found[key(h)] = n + 1, k + b
+        return found
+
+    keys = [lambda h: (), lambda h: hosts[h][:1], lambda h: hosts[h], lambda h: (*hosts[h], h)]
+    overall = totals(keys[0])[()]
+    share = {(): (overall[1] + 0.5) / (overall[0] + 1)}
+    for wider, own in zip(keys, keys[1:]):
+        parents, groups = totals(wider), totals(own)
+        up = lambda key: key[:-1]
+        between = sum(n * (k / n - parents[up(g)][1] / parents[up(g)][0]) ** 2 for g, (n, k) in groups.items()) / (len(groups) - len(parents))
+        within = sum((b - groups[own(h)][1] / groups[own(h)][0]) ** 2 for h, b in pages) / (len(pages) - len(groups))
+        usual = (len(pages) - sum(n * n / parents[up(g)][0] for g, (n, _) in groups.items())) / (len(groups) - len(parents))
+        r = (between - within) / (between + (usual - 1) * within)
+        weight = min(max(1 / r - 1, url_reputation.LEAST_PRIOR), url_reputation.MOST_PRIOR) if r > 0 else url_reputation.MOST_PRIOR
+        share = {g: (k + weight * share[up(g)]) / (n + weight) for g, (n, k) in groups.items()}
+    got = {r.host: r for r in url_reputation.host_reputation(frame).collect()}
+    assert {h: r.share for h, r in got.items()} == pytest.approx({g[-1]: s for g, s in share.items()})
+    assert all(r.lower < r.share for r in got.values())
+
+
+def test_registered_domains(spark):
+    hosts = {
+        "www.example.co.uk": ("uk.co.example", "uk.co"), "example.com": ("com.example", "com"), "a.b.t.co": ("co.t", "co"),
+        "co.uk": ("uk.co", "uk.co"), "localhost": ("localhost", "localhost"), "x.gob.mx": ("mx.gob.x", "mx.gob"),
+    }
+    frame = spark.createDataFrame([(h,) for h in hosts], "host string")
+    domain, suffix = url_reputation.registered_domain(frame.host)
+    assert {r[0]: (r[1], r[2]) for r in frame.select("host", domain, suffix).collect()} == hosts
+
+
 def distance(pattern, text):
     row = [0] * (len(text) + 1)
     for i, p in enumerate(pattern, 1):
