@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from civicflow.llm import textbytes as tb
 from civicflow.llm.tokens import encoder, vocabulary_path
@@ -132,6 +131,16 @@ class _Stream:
         )
 
 
+def _with_checksums(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """``pieces`` with the CRC-32 of each one's ids as little-endian unsigned
+    32-bit numbers."""
+    ids = pieces.column("ids")
+    bounds = ids.offsets.to_pylist()
+    raw = memoryview(ids.values.to_numpy().astype("<u4")).cast("B")
+    sums = [zlib.crc32(raw[4 * i:4 * j]) for i, j in zip(bounds, bounds[1:])]
+    return pieces.append_column("ids_crc32", pa.array(sums, pa.int64()))
+
+
 def _pack(path: str, width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path)
@@ -151,37 +160,28 @@ def _pack(path: str, width: int):
 
 
 def pack_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SEQUENCE_TOKENS, vocabulary: str | None = None
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = SEQUENCE_TOKENS, vocabulary: str | None = None,
+    checksums: bool = False,
 ) -> DataFrame:
     """One row per piece of a document: ``id_col``, start (ids of the document
     before it), length, doc_tokens (ids of the whole document), sequence_id,
-    offset (where the piece lies in its sequence) and ids (its tokens).
+    offset (where the piece lies in its sequence) and ids (its tokens). With
+    ``checksums`` also ids_crc32, by which a reader can tell that the ids are whole.
 
     Each document's ids are followed by END_OF_DOCUMENT; a null or empty text
     consists of that alone. Ids of documents may be null or repeat; every row
     is packed. Further columns of ``docs`` are ignored."""
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col)).mapInArrow(
-        _pack(vocabulary or vocabulary_path(), width),
-        "id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>",
-    ).withColumnRenamed("id", id_col)
-
-
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with ids_crc32, the checksum of each piece's ids as
-    little-endian unsigned 32-bit numbers."""
-    at = pieces.columns.index("ids")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bounds = batch.column(at).offsets.to_pylist()
-            raw = memoryview(batch.column(at).values.to_numpy().astype("<u4")).cast("B")
-            sums = [zlib.crc32(raw[4 * i:4 * j]) for i, j in zip(bounds, bounds[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(sums, pa.int64())], [*batch.schema.names, "ids_crc32"])
-
-    return pieces.mapInArrow(run, StructType(pieces.schema.fields + [StructField("ids_crc32", LongType())]))
+    pack = _pack(vocabulary or vocabulary_path(), width)
+    schema = "id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+    source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col))
+    if checksums:
+        packed = source.mapInArrow(lambda batches: map(_with_checksums, pack(batches)), schema + ", ids_crc32 long")
+    else:
+        packed = source.mapInArrow(pack, schema)
+    return packed.withColumnRenamed("id", id_col)
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All ``documents`` packed into sequences of 2048 tokens."""
     tb.limit_batches(spark)
-    return with_checksums(pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet")))
+    return pack_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), checksums=True)

@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from civicflow.llm import textbytes as tb
 
@@ -39,6 +39,11 @@ class WordEncoder:
     def __init__(self, path: str, plain_specials: bool = False):
         self._whole = Tokenizer.from_file(path)
         self._whole.encode_special_tokens = plain_specials
+        # For words that are lower-case and split already.
+        self._words = Tokenizer(self._whole.model)
+        self._words.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
         vocabulary = self._whole.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_sentence = np.zeros_like(self.ends_word)
@@ -51,39 +56,42 @@ class WordEncoder:
         self._hashes = np.zeros(0, np.uint64)
         self._starts = np.zeros(0, np.int64)
         self._counts = np.zeros(0, np.int64)
-        self._ids = [np.zeros(0, np.uint32)]
-        self._size = 0
-
-    def _encode_pieces(self, pieces: list[str]) -> list[np.ndarray]:
-        """The ids of pieces without white space."""
-        plain = [_WORD.findall(p.lower()) if _PLAIN.match(p) and "<|" not in p else None for p in pieces]
-        words = [w for piece in plain if piece for w in piece]
+        self._ids = np.zeros(0, np.uint32)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of pieces without white space, all as one array, and where
+        those of each piece start and how many they are."""
+        words, sizes, others = [], [], []
+        for k, piece in enumerate(pieces):
+            if _PLAIN.match(piece) and "<|" not in piece:
+                own = _WORD.findall(piece.lower())
+                words += own
+                sizes.append(len(own))
+            else:
+                sizes.append(0)
+                others.append(k)
         ids = [np.zeros(0, np.uint32)]
         for i in range(0, len(words), 20_000):
-            encoded = self._whole.encode_batch_fast([" ".join(words[i:i + 20_000])], add_special_tokens=False)
+            encoded = self._words.encode_batch_fast([" ".join(words[i:i + 20_000])], add_special_tokens=False)
             ids.append(np.array(encoded[0].ids, np.uint32))
         ids = np.concatenate(ids)
-        ends = np.concatenate(([0], np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-        out, at = [], 0
-        for piece, own in zip(pieces, plain):
-            if own is None:
-                out.append(np.array(self._whole.encode(piece, add_special_tokens=False).ids, np.uint32))
-            else:
-                out.append(ids[ends[at]:ends[at + len(own)]])
-                at += len(own)
-        return out
+        ends = np.concatenate(([0], np.flatnonzero(self.ends_word[ids]) + 1))
+        bounds = ends[np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))]
+        starts, counts = bounds[:-1].copy(), np.diff(bounds)
+        found = [np.array(self._whole.encode(pieces[k], add_special_tokens=False).ids, np.uint32) for k in others]
+        counts[others] = [len(x) for x in found]
+        starts[others] = len(ids) + np.cumsum(counts[others]) - counts[others]
+        return np.concatenate((ids, *found)), starts, counts
 
     def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = self._encode_pieces(pieces)
-        counts = np.array([len(x) for x in found])
-        starts = self._size + np.concatenate(([0], np.cumsum(counts)[:-1]))
-        self._ids = [np.concatenate(self._ids + found)]
-        self._size = len(self._ids[0])
-        hashes = np.concatenate((self._hashes, hashes))
-        order = np.argsort(hashes, kind="stable")
-        self._hashes = hashes[order]
-        self._starts = np.concatenate((self._starts, starts))[order]
-        self._counts = np.concatenate((self._counts, counts))[order]
+        ids, starts, counts = self._encode_pieces(pieces)
+        starts += len(self._ids)
+        self._ids = np.concatenate((self._ids, ids))
+        # Both runs of hashes are in order, so the new ones are slipped in.
+        at = np.searchsorted(self._hashes, hashes)
+        self._hashes = np.insert(self._hashes, at, hashes)
+        self._starts = np.insert(self._starts, at, starts)
+        self._counts = np.insert(self._counts, at, counts)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets) of the texts in a byte buffer, all as one array."""
@@ -111,7 +119,7 @@ class WordEncoder:
         counts = self._counts[at][kind]
         bounds = np.concatenate(([0], np.cumsum(counts)))
         source = np.arange(bounds[-1]) + np.repeat(self._starts[at][kind] - bounds[:-1], counts)
-        return self._ids[0][source], bounds[first]
+        return self._ids[source], bounds[first]
 
     def encode_text(self, text: str) -> np.ndarray:
         return self.encode(*tb.text_bytes(pa.array([text])))[0]

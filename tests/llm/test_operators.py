@@ -170,7 +170,7 @@ def test_tokens_equal_those_of_whole_texts():
 
 def test_packing(docs, empty):
     whole = Tokenizer.from_file(tokens.vocabulary_path())
-    rows = packing.with_checksums(packing.pack_documents(docs, width=256)).collect()
+    rows = packing.pack_documents(docs, width=256, checksums=True).collect()
     filled = {}
     for id_, text in all_texts(docs).items():
         ids = np.array(whole.encode(text, add_special_tokens=False).ids + [1], "<u4")
