@@ -5,6 +5,7 @@ names the operators use inside.
 """
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -157,6 +158,21 @@ def test_near_copies_in_a_crowd_around_one_passage(spark):
     assert all(group[3 * k + 1] == 3 * k + 1 for k in range(3000))
 
 
+def test_documents_that_share_only_a_common_passage(spark):
+    """1,500 documents hold one passage, some without its last words. It links
+    the thirty that have little else, and no others."""
+    passage = [f"c{k}" for k in range(240)]
+    rows = []
+    for k in range(1500):
+        own = 36 if k % 50 == 7 else 45
+        rows.append((k, " ".join(passage[:240 - k % 3] + [f"a{k}-{i}" for i in range(own)])))
+    sets = {k: {tuple(w[i:i + 5]) for i in range(len(w) - 4)} for k, w in ((k, t.split()) for k, t in rows[:200])}
+    for a, b in itertools.combinations(sets, 2):
+        assert (100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])) == (a % 50 == b % 50 == 7)
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string").repartition(8)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: 7 if k % 50 == 7 else k for k, _ in rows}
+
+
 def test_tokens_equal_those_of_whole_texts():
     import pyarrow as pa
     from civicflow.llm import textbytes
