@@ -1,9 +1,9 @@
 """Learned labels and risk scores.
 
 * ``case_source_classifier``: multinomial naive Bayes over hashed words of a
-  case's log text plus its case type, written as DataFrame aggregates. Word
-  counts are combined per (case, bucket) on the map side, so a chronic case
-  with a huge log never becomes one document in one task.
+  case's log text plus its case type, written as DataFrame aggregates. Each
+  comment travels once, as one row, to meet its case; its score is summed where
+  it lies. A chronic case with a huge log never becomes one document in one task.
 * ``hearing_risk_model`` and ``review_delay_forecast``: logistic regression
   (Spark ML) on a handful of categorical and numeric features.
 
@@ -41,21 +41,16 @@ def holdout_flag(key: str) -> F.Column:
     return F.pmod(F.xxhash64(F.col(key), F.lit("holdout")), F.lit(HOLDOUT_FRACTION)) == 0
 
 
-def _case_tokens(caselog: DataFrame, caseinfo: DataFrame) -> DataFrame:
-    """(apcasekey, bucket, n): hashed word counts of each case's log
-    comments, plus one pseudo-word for its case type."""
-    words = caselog.filter(F.col("comments").isNotNull()).select(
-        "apcasekey", F.explode(F.split(F.lower("comments"), r"[^\p{L}\p{N}]+")).alias("w")
-    ).filter(F.col("w") != "")
-    types = caseinfo.select(
-        "apcasekey", F.concat(F.lit("type="), F.coalesce(T.fold("apdesc"), F.lit("?"))).alias("w")
-    )
-    return (
-        words.unionByName(types)
-        .select("apcasekey", F.pmod(F.xxhash64("w"), F.lit(NB_BUCKETS)).alias("bucket"))
-        .groupBy("apcasekey", "bucket")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def _case_words(caselog: DataFrame, caseinfo: DataFrame) -> DataFrame:
+    """(apcasekey, words): the hashed words of each log comment, and one
+    pseudo-word for each case's type."""
+    def hashed(word: F.Column) -> F.Column:
+        return F.pmod(F.xxhash64(word), F.lit(NB_BUCKETS)).cast("int")
+
+    words = F.filter(F.split(F.lower("comments"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    comments = caselog.filter(F.col("comments").isNotNull()).select("apcasekey", F.transform(words, hashed).alias("words"))
+    case_type = F.concat(F.lit("type="), F.coalesce(T.fold("apdesc"), F.lit("?")))
+    return comments.unionByName(caseinfo.select("apcasekey", F.array(hashed(case_type)).alias("words")))
 
 
 def case_source_predictions(caseinfo: DataFrame, caselog: DataFrame) -> DataFrame:
@@ -76,9 +71,15 @@ def case_source_predictions(caseinfo: DataFrame, caselog: DataFrame) -> DataFram
         .when(holdout_flag("apcasekey"), F.lit("holdout"))
         .otherwise(F.lit("train")),
     )
-    tokens = materialize(_case_tokens(caselog, caseinfo))
     train = materialize(cases.filter(F.col("split") == "train").select("apcasekey", "label", "src"))
-    word_counts = materialize(tokens.join(train, "apcasekey").groupBy("label", "bucket").agg(F.sum("n").alias("c")))
+    # Merged at every size, so that the comments of a case end up together and
+    # their scores are summed before they are shuffled.
+    labels = train.groupBy("apcasekey").agg(F.collect_list("label").alias("labels"))
+    texts = materialize(_case_words(caselog, caseinfo).join(labels.hint("merge"), "apcasekey", "left"))
+    word_counts = materialize(
+        texts.select("words", F.explode("labels").alias("label")).select("label", F.explode("words").alias("bucket"))
+        .groupBy("label", "bucket").agg(F.count("*").alias("c"))
+    )
     n_train = max(train.count(), 1)
 
     # Per source its prior and the log-likelihood of a word it never had; per
@@ -92,8 +93,9 @@ def case_source_predictions(caseinfo: DataFrame, caselog: DataFrame) -> DataFram
         )
     )
     weights = materialize(word_counts.select("bucket", "label", F.log((F.col("c") + NB_ALPHA) / NB_ALPHA).alias("delta")))
-    sizes = materialize(tokens.groupBy("apcasekey").agg(F.sum("n").alias("words")))
-    added = tokens.join(weights, "bucket").groupBy("apcasekey", "label").agg(F.sum(F.col("n") * F.col("delta")).alias("added"))
+    sizes = materialize(texts.groupBy("apcasekey").agg(F.sum(F.size("words")).alias("words")))
+    words = texts.select("apcasekey", F.explode("words").alias("bucket"))
+    added = words.join(weights, "bucket").groupBy("apcasekey", "label").agg(F.sum("delta").alias("added"))
     scores = materialize(
         added.join(sources, "label").join(sizes, "apcasekey").select(
             "apcasekey", "label", "spelling", (F.col("prior") + F.col("added") + F.col("words") * F.col("unseen")).alias("score")

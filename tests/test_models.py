@@ -78,6 +78,20 @@ def test_source_classifier_learns_planted_words(spark, planted):
     assert unlabelled.filter("predicted_source IS NULL").count() == 0
 
 
+def test_source_classifier_keeps_no_row_for_each_word(spark, planted, monkeypatch):
+    """What it writes grows with comments, cases and their sources."""
+    written, write = [], M.materialize
+
+    def counted(frame):
+        out = write(frame)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(M, "materialize", counted)
+    assert M.case_source_classifier(spark, planted).count() == 1200
+    assert max(written) <= 3 * 1200
+
+
 def test_hearing_risk_separates_planted_types(spark, planted):
     scores = M.hearing_risk_scores(spark, planted, as_of=AS_OF)
     auc = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="y").evaluate(scores.filter("split = 'holdout'"))
