@@ -158,7 +158,7 @@ def test_near_copies_in_a_crowd_around_one_passage(spark):
     assert all(group[3 * k + 1] == 3 * k + 1 for k in range(3000))
 
 
-def test_documents_that_share_only_a_common_passage(spark):
+def around_one_passage():
     """1,500 documents hold one passage, some without its last words. It links
     the thirty that have little else, and no others."""
     passage = [f"c{k}" for k in range(240)]
@@ -166,6 +166,11 @@ def test_documents_that_share_only_a_common_passage(spark):
     for k in range(1500):
         own = 36 if k % 50 == 7 else 45
         rows.append((k, " ".join(passage[:240 - k % 3] + [f"a{k}-{i}" for i in range(own)])))
+    return rows
+
+
+def test_documents_that_share_only_a_common_passage(spark):
+    rows = around_one_passage()
     sets = {k: {tuple(w[i:i + 5]) for i in range(len(w) - 4)} for k, w in ((k, t.split()) for k, t in rows[:200])}
     for a, b in itertools.combinations(sets, 2):
         assert (100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])) == (a % 50 == b % 50 == 7)
@@ -492,6 +497,14 @@ def test_pipeline(spark, docs, tmp_path):
     assert {r.doc_id for r in corpus_pipeline.run(spark, tables).collect()} == left
 
 
+def test_pipeline_keeps_one_of_those_that_share_a_common_passage(spark):
+    import corpus_pipeline
+
+    docs = spark.createDataFrame(around_one_passage(), "doc_id long, text string").repartition(8)
+    left = {r.doc_id for r in corpus_pipeline.keep_distinct(spark, docs, "").collect()}
+    assert left == {k for k in range(1500) if k % 50 != 7 or k == 7}
+
+
 def test_pipeline_takes_any_columns_and_rows(spark, tmp_path):
     import corpus_pipeline
 
