@@ -178,6 +178,26 @@ def test_documents_that_share_only_a_common_passage(spark):
     assert {r.doc_id: r.component_id for r in got} == {k: 7 if k % 50 == 7 else k for k, _ in rows}
 
 
+@pytest.mark.parametrize("together", [4000, 50])
+def test_only_similar_sets_of_common_shingles_meet(spark, monkeypatch, together):
+    """400 edited copies share most shingles with each other, few are similar."""
+    monkeypatch.setattr(near_duplicates, "_TOGETHER", together)
+    rng = random.Random(5)
+    base = [rng.getrandbits(62) for _ in range(150)]
+    kinds = {k: (set(rng.sample(base, rng.randrange(125, 150))), rng.randrange(12)) for k in range(400)}
+    rows = [(k, len(s), own, k % 300, k % 300, sorted(s)) for k, (s, own) in kinds.items()]
+    frame = spark.createDataFrame(rows, "kind long, size long, own long, low long, high long, common array<long>")
+    marked = frame.mapInArrow(near_duplicates._marks, "kind long, size long, own long, low long, high long, mark binary")
+    held = [(k, x, 400) for k, (s, _) in kinds.items() for x in sorted(s)[:10]]
+    first = spark.createDataFrame(held, "kind long, shingle long, kinds long")
+    met = {(r.a, r.b) for r in near_duplicates._meeting_kinds(first.join(marked, "kind")).collect()}
+    similar = {
+        (a, b) for (a, (x, i)), (b, (y, j)) in itertools.combinations(kinds.items(), 2)
+        if a % 300 != b % 300 and 3 * (i + j + len(x ^ y)) <= len(x & y)
+    }
+    assert len(similar) > 1000 and similar <= met and len(met) < 1.3 * len(similar)
+
+
 def test_tokens_equal_those_of_whole_texts():
     import pyarrow as pa
     from civicflow.llm import textbytes
