@@ -4,6 +4,7 @@ Every table holds nulls, empty texts, repeated rows, and further columns whose
 names the operators use inside.
 """
 
+import collections
 import hashlib
 import itertools
 import os
@@ -12,6 +13,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from civicflow.llm import decontamination, fingerprints, licences, near_duplicates, packing, quality
@@ -493,10 +495,62 @@ def test_quality_rejects_held_out_toxic_text(spark, docs):
 
 def test_probabilities_of_a_context_sum_to_one(spark):
     rng = np.random.default_rng(1)
-    grams, counts = np.unique(rng.integers(0, 5, (2000, 4)) @ [64**3, 64**2, 64, 1], return_counts=True)
-    model = quality.kneser_ney(spark.createDataFrame(list(zip(grams.tolist(), counts.tolist())), "gram int, n long")).toArrow()
-    table = np.exp(quality.log_probabilities(*[model.column(k).to_numpy() for k in range(4)]))
-    assert np.allclose(table.reshape(-1, 64).sum(axis=1), 1, atol=1e-3)
+    grams, counts = np.unique(rng.integers(0, 5, (2000, 4)) @ [1 << 48, 1 << 32, 1 << 16, 1], return_counts=True)
+    orders = quality.kneser_ney(spark.createDataFrame(list(zip(grams.tolist(), counts.tolist())), "gram long, n long"))
+    contexts = [1 << 32 | 2 << 16 | 3, 9 << 32 | 2 << 16 | 3, 9 << 32 | 9 << 16 | 9, 40000 << 32]
+    every = spark.range(1 << 16).crossJoin(spark.createDataFrame([(c - (1 << 48) if c >> 47 else c,) for c in contexts], "context long"))
+    every = every.selectExpr("shiftleft(context, 16) | id gram")
+    sums = quality.probabilities(every, orders).groupBy(F.shiftrightunsigned("gram", 16)).agg(F.sum("p").alias("total")).collect()
+    assert len(sums) == 4 and np.allclose([r.total for r in sums], 1, atol=1e-3)
+
+
+def kneser_ney_surprise(trusted, text):
+    """Mean surprise of a text by dictionaries of counts, a character at a time."""
+    def grams(t):
+        units = np.frombuffer((" " * 3 + t).encode("utf-16-le"), "<u2").tolist()
+        return [tuple(units[k:k + 4]) for k in range(len(units) - 3)]
+
+    counts = collections.Counter(g for t in trusted for g in grams(t))
+    orders = []
+    for _ in range(4):
+        n = [sum(c == k for c in counts.values()) for k in range(5)]
+        y = n[1] / (n[1] + 2 * n[2]) if all(n[1:]) else None
+        d = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)] if y else [0.5, 0.75, 0.9]
+        d = [min(max(x, 0.1), k) for k, x in enumerate(d, 1)]
+        total, left = collections.Counter(), collections.Counter()
+        for g, c in counts.items():
+            total[g[:-1]] += c
+            left[g[:-1]] += d[min(c, 3) - 1]
+        orders.insert(0, (counts, d, total, left))
+        counts = collections.Counter(g[1:] for g in counts)
+    costs = []
+    for g in grams(text):
+        p = 1 / 65536
+        for k, (counts, d, total, left) in enumerate(orders, 1):
+            h = g[4 - k:]
+            if h[:-1] in total:
+                c = counts.get(h, 0)
+                p = ((c - d[min(c, 3) - 1]) if c else 0) / total[h[:-1]] + left[h[:-1]] / total[h[:-1]] * p
+        costs.append(-np.log(p))
+    return len(costs), float(np.mean(costs))
+
+
+def test_surprise_of_every_text_against_counts_in_dictionaries(spark, docs, monkeypatch):
+    # Texts made up for the test; the last ones differ only beyond ASCII.
+    monkeypatch.setattr(quality, "BLOCK_SEQUENCES", 2000)
+    more = [(1000, "река течёт под мостом " * 9), (1001, "река течёт под мостом"), (1005, "ъэжю щшчц хфут ёыэю яюэь"), (1003, "\U0001F600 漢字 a" * 700)]
+    every = docs.unionByName(spark.createDataFrame([(k, t, "ru", 0, None) for k, t in more], docs.schema)).repartition(3)
+    trusted = every.filter("doc_id % 2 = 0").select("doc_id")
+    texts = {r.doc_id: r.text for r in every.collect()}
+    learned = [t for k, t in texts.items() if t and k % 2 == 0]
+    got = by_id(quality.score_texts(every, trusted))
+    assert got.keys() == texts.keys()
+    for k, text in texts.items():
+        if text:
+            assert (got[k].n_scored, got[k].surprise) == pytest.approx(kneser_ney_surprise(learned, text), abs=1e-5)
+        else:
+            assert (got[k].n_scored, got[k].surprise) == (0, None)
+    assert got[1005].surprise > 2 * got[1001].surprise
 
 
 def test_pipeline(spark, docs, tmp_path):
