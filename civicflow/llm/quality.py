@@ -19,6 +19,7 @@ has words typical of documents labelled as toxic.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -98,10 +99,24 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed().to_batches()
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``_count`` for packed texts. Both steps run in one Python process: a
+    second one for each task would hold as much memory again, also in idle
+    times."""
     expand = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array([expand(x) for x in batch.column(0).to_pylist()], pa.binary())], ["text"])
+
+    def texts() -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for packed in itertools.chain.from_iterable(batch.column(0) for batch in batches):
+            held.append(expand(packed.as_py()))
+            size += len(held[-1])
+            if size >= tb.BATCH_BYTES:
+                yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["text"])
+                held, size = [], 0
+        if held:
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.binary())], ["text"])
+
+    return _count(texts())
 
 
 def _pack(wanted: np.ndarray) -> Callable:
@@ -387,7 +402,7 @@ def score_texts(
     known, weights = tx.word_weights(labelled.filter("toxic").select("packed"), labelled.filter("not toxic").select("packed"))
 
     counted = "gram long, n long"
-    learned = labelled.filter("trusted").select("packed").mapInArrow(_unpack, "text binary").mapInArrow(_count, counted)
+    learned = labelled.filter("trusted").select("packed").mapInArrow(_count_packed, counted)
     orders = kneser_ney(materialize(learned.groupBy("gram").agg(F.sum("n").alias("n")), "quality"))
     grams = materialize(texts.select("text").mapInArrow(_count, counted).select("gram").distinct(), "quality")
     cost = F.round(-F.log("p") / STEP).cast("long") + F.shiftleft(F.col("gram").bitwiseAND(CHARACTERS - 1), COST_BITS)

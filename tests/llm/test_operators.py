@@ -9,6 +9,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import zlib
 
 import numpy as np
@@ -493,6 +494,22 @@ def test_quality_rejects_held_out_toxic_text(spark, docs):
     assert sum(accepted[k] for k in range(600, 900) if k % 3) >= 194
 
 
+def test_quality_needs_one_python_process_for_each_task(spark, docs, monkeypatch):
+    plans, write = [], quality.materialize
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return write(df, name)
+
+    monkeypatch.setattr(quality, "materialize", noted)
+    labels = docs.selectExpr("doc_id", "doc_id % 3 = 0 as toxic")
+    quality.classify_quality(docs, labels.filter("not toxic").select("doc_id"), toxic_labels=labels)
+    assert sum("MapInArrow" in plan for plan in plans) >= 4
+    # Between two Python steps, rows have to be exchanged or read from a table.
+    chained = re.compile(r"MapInArrow.*\n(?:[ :]*\+- (?:Project|Filter)\b.*\n)*[ :]*\+- MapInArrow")
+    assert not [plan for plan in plans if chained.search(plan)]
+
+
 def test_probabilities_of_a_context_sum_to_one(spark):
     rng = np.random.default_rng(1)
     grams, counts = np.unique(rng.integers(0, 5, (2000, 4)) @ [1 << 48, 1 << 32, 1 << 16, 1], return_counts=True)
