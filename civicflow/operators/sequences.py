@@ -16,6 +16,8 @@ DataFrame aggregates, joins and windows.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +49,7 @@ def trailing_count_and_last(
     lookback_seconds: int = 0,
     lookback_years: int = 0,
     include_probe_time: bool = True,
+    keep_zero: bool = True,
 ) -> DataFrame:
     """For each probe (key, probe_ts), count the events of the same key with
     probe_ts - lookback <= event_ts <= probe_ts (inclusive bounds), and
@@ -56,77 +59,73 @@ def trailing_count_and_last(
     time of the probe don't count.
 
     Result columns: probe_id, the key, n_events, last_tag, last_ts; one row
-    per probe with a non-NULL key and time.
+    per probe with a non-NULL key and time, or without ``keep_zero`` only per
+    probe that has events.
 
-    No event-probe pairs are formed: both the upper and the lower bound are
-    answered with running counts over the merged, time-ordered stream, split
-    per (key, day) and stitched across days with per-day totals.
+    No event-probe pairs are formed. A probe's count is the number of events
+    before the end of its window less those before the start. Both are running
+    counts over events and window bounds in order of time, split per (key, day)
+    and stitched across days with per-day totals.
     """
-    ev = events.select(
-        F.col(key).alias("_k"),
-        F.col(event_ts).alias("_t"),
-        F.lit(1).alias("_kind"),
-        F.col(event_tag).alias("_tag"),
-        F.lit(None).cast(probes.schema[probe_id].dataType).alias("_pid"),
-        F.lit(0).alias("_sign"),
-    )
-    pr = probes.select(F.col(key).alias("_k"), F.col(probe_ts).alias("_t"), F.col(probe_id).alias("_pid"))
-    # Upper probes sort after events of the same instant if those count, lower
-    # probes before them (so those events are still inside the window).
-    no_tag = F.lit(None).cast(events.schema[event_tag].dataType).alias("_tag")
-    upper = pr.select("_k", "_t", F.lit(2 if include_probe_time else 0).alias("_kind"), no_tag, "_pid", F.lit(1).alias("_sign"))
-    lower = pr.select(
-        "_k",
-        (
-            F.col("_t") - F.make_ym_interval(F.lit(int(lookback_years))) - F.make_dt_interval(secs=F.lit(int(lookback_seconds)))
-        ).alias("_t"),
-        F.lit(0).alias("_kind"),
-        no_tag,
-        "_pid",
-        F.lit(-1).alias("_sign"),
-    )
-    stream = ev.unionByName(upper).unionByName(lower).withColumn("_day", F.to_date("_t"))
-    is_ev = F.col("_kind") == 1
-
-    # Level 1: running count and latest event within (key, day).
+    years = F.make_ym_interval(F.lit(int(lookback_years)))
+    seconds = F.make_dt_interval(secs=F.lit(int(lookback_seconds)))
+    start = F.col(probe_ts) - years - seconds
+    # The first instant after the window.
+    end = F.col(probe_ts) + F.lit(_dt.timedelta(microseconds=1 if include_probe_time else 0))
+    no_tag = F.lit(None).cast(events.schema[event_tag].dataType)
+    no_probe = F.lit(None).cast(probes.schema[probe_id].dataType)
+
+    def moment(sign: int, ts: Column, tag: Column, probe: Column) -> Column:
+        return F.struct(F.lit(sign).alias("_sign"), ts.alias("_t"), tag.alias("_tag"), probe.alias("_pid"))
+
+    def moments(df: DataFrame, *rows: Column) -> DataFrame:
+        return df.select(F.col(key).alias("_k"), F.inline(F.array(*rows))).filter("_k is not null and _t is not null")
+
+    event = moment(0, F.col(event_ts), F.col(event_tag), no_probe)
+    bounds = [moment(1, end, no_tag, F.col(probe_id)), moment(-1, start, no_tag, F.col(probe_id))]
+    if events is probes:  # one table: computed only once
+        stream = moments(events, event, *bounds)
+    else:
+        stream = moments(events, event).unionByName(moments(probes, *bounds))
+    stream = stream.withColumn("_day", F.to_date("_t"))
+    is_ev = F.col("_sign") == 0
+    count, last = F.count_if(is_ev), F.max(F.when(is_ev, F.struct("_t", "_tag")))
+
+    # Level 1: running count and latest event within (key, day). Bounds sort
+    # before the events of the same instant.
     w_in = (
-        Window.partitionBy("_k", "_day")
-        .orderBy("_t", "_kind", "_tag")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    stream = stream.withColumns(
-        {
-            "_run": F.sum(F.when(is_ev, 1).otherwise(0)).over(w_in),
-            "_last_in_day": F.last(F.when(is_ev, F.struct("_t", "_tag")), ignorenulls=True).over(w_in),
-        }
+        Window.partitionBy("_k", "_day").orderBy("_t", is_ev).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    at_bounds = stream.withColumns({"_run": count.over(w_in), "_last_in_day": last.over(w_in)}).filter(~is_ev)
 
     # Level 2: events and latest event of all earlier days of the key. The
     # per-day totals are partially aggregated before their shuffle, so this
-    # branch moves one small row per (key, day) and task, not the stream.
-    days = stream.groupBy("_k", "_day").agg(
-        F.sum(F.when(is_ev, 1).otherwise(0)).alias("_day_events"),
-        F.max(F.when(is_ev, F.struct("_t", "_tag"))).alias("_day_last"),
-    )
+    # branch moves one small row per (key, day) and task, not the stream. Days
+    # without earlier events have nothing to add and don't go to the join.
     w_days = Window.partitionBy("_k").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
+    days = stream.groupBy("_k", "_day").agg(count.alias("_day_events"), last.alias("_day_last")).select(
         "_k",
         "_day",
-        F.coalesce(F.sum("_day_events").over(w_days), F.lit(0)).alias("_before"),
+        F.sum("_day_events").over(w_days).alias("_before"),
         F.max("_day_last").over(w_days).alias("_last_before"),
-    )
-    probes_at = stream.filter(~is_ev).join(days, ["_k", "_day"]).select(
+    ).filter("_before > 0")
+    counted = at_bounds.join(days, ["_k", "_day"], "left").select(
         "_pid",
         "_k",
         "_sign",
-        (F.col("_before") + F.col("_run")).alias("_cum"),
-        F.coalesce(F.col("_last_in_day"), F.col("_last_before")).alias("_last"),
+        (F.coalesce("_before", F.lit(0)) + F.col("_run")).alias("_cum"),
+        F.when(F.col("_sign") == 1, F.coalesce("_last_in_day", "_last_before")).alias("_last"),
     )
-    res = probes_at.groupBy("_pid").agg(
+    # A bound without events before it changes no count; the end of the window
+    # then only keeps its probe in the result.
+    needed = (F.col("_cum") > 0) | (F.col("_sign") == 1) if keep_zero else F.col("_cum") > 0
+    res = counted.filter(needed).groupBy("_pid").agg(
         F.first("_k").alias("_key"),
         F.sum(F.col("_cum") * F.col("_sign")).alias("n_events"),
-        F.max(F.when(F.col("_sign") == 1, F.col("_last"))).alias("_last"),
+        F.max("_last").alias("_last"),
     )
+    if not keep_zero:
+        res = res.filter("n_events > 0")
     return res.select(
         F.col("_pid").alias(probe_id),
         F.col("_key").alias(key),

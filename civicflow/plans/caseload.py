@@ -34,9 +34,9 @@ def repeat_violations(spark: SparkSession, tables_dir: str, years: int = 5) -> D
     )
     before = S.trailing_count_and_last(
         found, found, key="place", event_ts="adddttm", event_tag="apcasekey", probe_id="finding", probe_ts="adddttm",
-        lookback_years=years, include_probe_time=False,
+        lookback_years=years, include_probe_time=False, keep_zero=False,
     )
-    return before.filter("n_events > 0").select(
+    return before.select(
         "finding.apcasekey",
         "finding.failedcode",
         "place.addrkey",
