Cases at permitted addresses: split only busy addresses by day

Symptom: cases_at_permitted_addresses shuffled several times the data it read, though most addresses have a handful of cases and permits.
Evidence: rows were counted per address and day, then the totals of each day were shuffled three times to be added up; with about one row a day these totals were as large as the rows. That made 68 MB written and 68 MB read over 0.02 GB.
Fix: addresses with more than 10,000 rows, at most 10,000 of them, are looked up first and still counted day by day; all others are counted in one window per address. The list of busy addresses is broadcast and its length is bounded.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 429 -> 353 s, shuffle 0.81 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 252 -> 172 MB; at 6 GB of input CPU 940 -> 885 s, shuffle 4.90 -> 1.84 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.45 GB, longest task 11 -> 19 s, peak JVM execution memory of a task 436 -> 605 MB; with hot keys, at 1 GB of input CPU 382 -> 402 s, shuffle 0.81 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.24 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 252 -> 172 MB.

@@ -3,7 +3,7 @@
 A window partitioned by an entity key sends every row of the key to one task.
 When one entity (a chronic case, a campus permit, an apartment complex) holds
 a large share of all rows, that task becomes the whole job. These helpers
-split the work in two levels instead:
+split the work of such a key in two levels instead:
 
 1. rows are windowed per (key, day), which spreads a hot key over its days;
 2. a small per-(key, day) summary carries information across days with a
@@ -11,7 +11,9 @@ split the work in two levels instead:
    number of rows.
 
 This is the classic two-level prefix computation, written with ordinary
-DataFrame aggregates, joins and windows.
+DataFrame aggregates, joins and windows. Most keys have few rows, about one a
+day, and a summary as large as the rows themselves. Only the keys of
+``busy_keys`` are therefore split by day; the others need one window per key.
 """
 
 from __future__ import annotations
@@ -22,6 +24,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: A key with more rows than this is ordered day by day, in many tasks; the rows
+#: of any other key are put in order by one task.
+BUSY_ROWS = 10_000
+
+#: Most keys that are ordered day by day, so that their list stays small however
+#: large the tables are. A key beyond them has less than 1 / MOST_BUSY of all rows.
+MOST_BUSY = 10_000
+
+
+def busy_keys(rows: DataFrame, key: str, ts: str) -> DataFrame:
+    """The keys with the most rows, each with _busy = true."""
+    busy = rows.groupBy(key).agg(F.count(ts).alias("_rows")).filter(F.col("_rows") > BUSY_ROWS)
+    # Ties go to the smaller key, so that every use of the result has the same keys.
+    return busy.orderBy(F.desc("_rows"), key).limit(MOST_BUSY).select(key, F.lit(True).alias("_busy"))
+
+
 def next_time(df: DataFrame, key: str, ts: str, out: str = "next_ts") -> DataFrame:
     """Add ``out``: the smallest ``ts`` of the same key strictly greater than
     the row's own ``ts`` (NULL for the key's latest time). ``ts`` must be
@@ -64,8 +82,8 @@ def trailing_count_and_last(
 
     No event-probe pairs are formed. A probe's count is the number of events
     before the end of its window less those before the start. Both are running
-    counts over events and window bounds in order of time, split per (key, day)
-    and stitched across days with per-day totals.
+    counts over events and window bounds in order of time. Those of busy keys
+    are split per day and stitched across days with per-day totals.
     """
     years = F.make_ym_interval(F.lit(int(lookback_years)))
     seconds = F.make_dt_interval(secs=F.lit(int(lookback_seconds)))
@@ -78,32 +96,38 @@ def trailing_count_and_last(
     def moment(sign: int, ts: Column, tag: Column, probe: Column) -> Column:
         return F.struct(F.lit(sign).alias("_sign"), ts.alias("_t"), tag.alias("_tag"), probe.alias("_pid"))
 
-    def moments(df: DataFrame, *rows: Column) -> DataFrame:
-        return df.select(F.col(key).alias("_k"), F.inline(F.array(*rows))).filter("_k is not null and _t is not null")
-
     event = moment(0, F.col(event_ts), F.col(event_tag), no_probe)
     bounds = [moment(1, end, no_tag, F.col(probe_id)), moment(-1, start, no_tag, F.col(probe_id))]
+    times = events.select(F.col(key).alias("_k"), F.col(event_ts).alias("_t"))
+    if events is not probes:
+        times = times.unionByName(probes.select(F.col(key).alias("_k"), F.col(probe_ts).alias("_t")))
+    busy = F.broadcast(busy_keys(times, "_k", "_t"))
+
+    def moments(df: DataFrame, *rows: Column) -> DataFrame:
+        return df.withColumn("_k", F.col(key)).join(busy, "_k", "left").select("_k", "_busy", F.inline(F.array(*rows)))
+
     if events is probes:  # one table: computed only once
         stream = moments(events, event, *bounds)
     else:
         stream = moments(events, event).unionByName(moments(probes, *bounds))
-    stream = stream.withColumn("_day", F.to_date("_t"))
+    stream = stream.filter("_k is not null and _t is not null")
+    stream = stream.withColumn("_day", F.when(F.col("_busy"), F.to_date("_t")))
     is_ev = F.col("_sign") == 0
     count, last = F.count_if(is_ev), F.max(F.when(is_ev, F.struct("_t", "_tag")))
 
-    # Level 1: running count and latest event within (key, day). Bounds sort
-    # before the events of the same instant.
+    # Level 1: running count and latest event within the key, or within (key,
+    # day) if it is busy. Bounds sort before the events of the same instant.
     w_in = (
         Window.partitionBy("_k", "_day").orderBy("_t", is_ev).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     at_bounds = stream.withColumns({"_run": count.over(w_in), "_last_in_day": last.over(w_in)}).filter(~is_ev)
 
-    # Level 2: events and latest event of all earlier days of the key. The
+    # Level 2: events and latest event of all earlier days of a busy key. The
     # per-day totals are partially aggregated before their shuffle, so this
     # branch moves one small row per (key, day) and task, not the stream. Days
     # without earlier events have nothing to add and don't go to the join.
     w_days = Window.partitionBy("_k").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = stream.groupBy("_k", "_day").agg(count.alias("_day_events"), last.alias("_day_last")).select(
+    days = stream.filter("_busy").groupBy("_k", "_day").agg(count.alias("_day_events"), last.alias("_day_last")).select(
         "_k",
         "_day",
         F.sum("_day_events").over(w_days).alias("_before"),

@@ -1,7 +1,9 @@
 """Analytics reports: exact ones against SQL, approximate ones against exact
 counts within their stated error, connected components against union-find."""
 
+import datetime as dt
 import math
+import random
 
 import pytest
 
@@ -79,6 +81,45 @@ def test_trailing_counts_on_made_up_address_history(spark):
     assert got.get(15, (0, None)) == (0, None)
 
 
+def _trailing_by_pairs(permits, cases, lookback):
+    found = {}
+    for case, address, opened in cases:
+        if address is not None:
+            before = [(t, p) for a, t, p in permits if a == address and opened - lookback <= t <= opened]
+            n, last = found.get(case, (0, ()))
+            found[case] = (n + len(before), max([last, *before]))
+    return {case: (n, last[1] if n else None) for case, (n, last) in found.items()}
+
+
+@pytest.mark.parametrize("busy_rows", [5, 60, 10_000])
+def test_trailing_counts_do_not_depend_on_busy_keys(spark, monkeypatch, busy_rows):
+    from civicflow.operators import sequences
+
+    # Made-up rows: most at address 1, many at the same times, some without an
+    # address; case 100 is listed twice.
+    rng = random.Random(3)
+    addresses = [None, 1, 1, 1, 1, 2, 2, 3]
+    times = [dt.datetime(2020, 2, 1) + dt.timedelta(hours=6 * h) for h in range(60)]
+    permits = [(rng.choice(addresses), rng.choice(times), f"P{i:03}") for i in range(120)]
+    cases = [(i, rng.choice(addresses), rng.choice(times)) for i in range(60)]
+    cases += [(100, 1, times[30]), (100, 1, times[30])]
+    monkeypatch.setattr(sequences, "BUSY_ROWS", busy_rows)
+    got = sequences.trailing_count_and_last(
+        spark.createDataFrame(permits, "addrkey long, apdttm timestamp_ntz, apno string"),
+        spark.createDataFrame(cases, "apcasekey long, addrkey long, adddttm timestamp_ntz"),
+        "addrkey", "apdttm", "apno", "apcasekey", "adddttm", 5 * 86400,
+    )
+    counts = {r.apcasekey: (r.n_events, r.last_tag) for r in got.collect()}
+    assert counts == _trailing_by_pairs(permits, cases, dt.timedelta(days=5))
+
+
+def test_addresses_with_few_rows_need_no_totals_per_day(spark, small_dir):
+    counts = A.cases_at_permitted_addresses(spark, small_dir)
+    counts.collect()
+    plan = counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Window [") == 1 and "SortMergeJoin" not in plan
+
+
 def _union_find_groups(d):
     adds = duck(d, "SELECT DISTINCT addrkey FROM (SELECT addrkey FROM caseinfo UNION ALL SELECT addrkey FROM bldgappl)")
     links = duck(d, "SELECT DISTINCT addrkey, prclid FROM bldgappl WHERE prclid IS NOT NULL")

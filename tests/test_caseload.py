@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from civicflow.operators import sequences
 from civicflow.operators.matching import match_nearest
 from civicflow.operators.outbreaks import clusters
 from civicflow.operators.sequences import running_total
@@ -39,7 +40,9 @@ def test_repeats_within_calendar_years(spark, tmp_path):
     assert got == {0: (1, 1, 0), 2: (1, 0, 1827), 3: (1, 0, 1827)}
 
 
-def test_repeats_without_address_and_of_cases_listed_twice(spark, tmp_path):
+@pytest.mark.parametrize("busy_rows", [1, 10_000])
+def test_repeats_without_address_and_of_cases_listed_twice(spark, tmp_path, monkeypatch, busy_rows):
+    monkeypatch.setattr(sequences, "BUSY_ROWS", busy_rows)
     opened = {1: (None, 2020), 2: (None, 2021), 3: (5, 2020), 4: (5, 2021), 5: (6, 2020)}
     cases = [
         (k, f"CE-{k}", 1, "Noise", address, dt.datetime(year, 3, 1), None, None, None, None, None)
@@ -48,10 +51,11 @@ def test_repeats_without_address_and_of_cases_listed_twice(spark, tmp_path):
     write_tables(spark, str(tmp_path), {"caseinfo": cases, "casefailed": [(k, "7", None, None) for k in opened]})
     repeats = caseload.repeat_violations(spark, str(tmp_path))
     # Both rows of case 4 count both rows of case 3.
-    assert {r.apcasekey: (r.addrkey, r.prior_cases, r.last_prior_apcasekey) for r in repeats.collect()} == {2: (None, 1, 1), 4: (5, 4, 3)}
-    # Cases and codes are joined once for the counts and once for the totals per day.
-    plan = repeats._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation") <= 4
+    got = {r.apcasekey: (r.addrkey, r.prior_cases, r.last_prior_apcasekey) for r in repeats.collect()}
+    assert got == {2: (None, 1, 1), 4: (5, 4, 3)}
+    # Without busy addresses, findings are put in order once, without totals per day.
+    plan = repeats._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Window [") == (2 if busy_rows == 1 else 1)
 
 
 def test_cases_without_codes_have_no_combinations(spark, tmp_path):
