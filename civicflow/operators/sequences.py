Permit status dwell: put the entries of a permit in order in one window

Symptom: permit_status_dwell shuffled about ten times the data it read and read the status log three times.
Evidence: next times were looked up in a table of their own: distinct times, ordered per permit and day, plus the first time of each day, joined to each other and then back to the entries. That took eight shuffles, 127 MB written and 127 MB read over 0.01 GB.
Fix: the next time is now found beside the entry itself, in one window per permit. Only permits with more than 10,000 entries are still split by day.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 432 -> 374 s, shuffle 1.30 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.13 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1353 -> 1162 s, shuffle 7.84 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 0.77 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 470 -> 671 MB; with hot keys, at 1 GB of input CPU 424 -> 416 s, shuffle 1.20 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.12 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 168 -> 151 MB.

@@ -42,18 +42,24 @@ def busy_keys(rows: DataFrame, key: str, ts: str) -> DataFrame:
 
 def next_time(df: DataFrame, key: str, ts: str, out: str = "next_ts") -> DataFrame:
     """Add ``out``: the smallest ``ts`` of the same key strictly greater than
-    the row's own ``ts`` (NULL for the key's latest time). ``ts`` must be
-    non-NULL. Rows sharing a time share the same successor."""
-    times = df.select(key, ts).distinct().withColumn("_day", F.to_date(ts))
-    w_day = Window.partitionBy(key, "_day").orderBy(ts)
-    within = times.withColumn("_next_in_day", F.lead(ts).over(w_day))
-    firsts = times.groupBy(key, "_day").agg(F.min(ts).alias("_first"))
-    w_key = Window.partitionBy(key).orderBy("_day")
-    firsts = firsts.withColumn("_next_day_first", F.lead("_first").over(w_key)).drop("_first")
-    succ = within.join(firsts, [key, "_day"]).select(
-        key, ts, F.coalesce("_next_in_day", "_next_day_first").alias(out)
+    the row's own ``ts`` (NULL for the key's latest time). Rows without a key
+    or time are left out. Rows sharing a time share the same successor."""
+    rows = df.filter(F.col(key).isNotNull() & F.col(ts).isNotNull())
+    rows = rows.join(F.broadcast(busy_keys(rows, key, ts)), key, "left")
+    rows = rows.withColumn("_day", F.when(F.col("_busy"), F.to_date(ts)))
+
+    # Latest first, the row before the first of several at one time is their successor.
+    latest_first = Window.partitionBy(key, "_day").orderBy(F.desc(ts))
+    rows = rows.withColumn("_above", F.lag(ts).over(latest_first))
+    later = F.min(F.when(F.col("_above") > F.col(ts), F.col("_above"))).over(latest_first)
+
+    # The last times of a busy key's day are followed by the first of its next day.
+    firsts = rows.filter("_busy").groupBy(key, "_day").agg(F.min(ts).alias("_first"))
+    next_day = F.lead("_first").over(Window.partitionBy(key).orderBy("_day"))
+    firsts = firsts.select(key, "_day", next_day.alias("_next_day_first"))
+    return rows.withColumn("_later", later).join(firsts, [key, "_day"], "left").select(
+        *df.columns, F.coalesce("_later", "_next_day_first").alias(out)
     )
-    return df.join(succ, [key, ts])
 
 
 def trailing_count_and_last(

@@ -330,8 +330,8 @@ def inspection_followup_gaps(
     """Follow-up rhythm of inspections: per case type, the gaps in days
     between consecutive distinct completed inspections of a case (before the
     run time): how many, their mean and maximum, and how many fall within
-    ``within_days``. Successors are found per (case, day) and stitched across
-    days, so a chronic case with very many inspections is spread over tasks."""
+    ``within_days``. Successors within a chronic case with very many inspections
+    are found per day and stitched across days, so it is spread over tasks."""
     as_of = resolve_as_of(spark, as_of)
     t = Tables(spark, tables_dir)
     done = (

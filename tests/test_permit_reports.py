@@ -1,7 +1,12 @@
 """Permit reports against their independent SQL statements."""
 
+import datetime as dt
+import random
+from collections import Counter
+
 import pytest
 
+from civicflow.operators import sequences
 from civicflow.plans import permits as P
 from civicflow.plans import reference_sql
 from tests.compare import assert_same_rows, duck
@@ -71,3 +76,26 @@ def test_review_turnaround_exact_mode_agrees_with_exact_report(spark, small_dir)
     assert rows
     for r in rows:
         assert (r.wrk_days_under_rev, r.wrk_days_to_iss) == exact[r.apno]
+
+
+@pytest.mark.parametrize("busy_rows", [5, 10_000])
+def test_next_status_times_of_busy_and_other_permits(spark, monkeypatch, busy_rows):
+    # Made-up rows: most of permit 1, several at one time, some without a permit or time.
+    rng = random.Random(5)
+    times = [None, *[dt.datetime(2024, 2, 27) + dt.timedelta(hours=5 * n) for n in range(30)]]
+    rows = [(rng.choice([None, 1, 1, 1, 2, 3]), rng.choice("ab"), rng.choice(times)) for _ in range(80)]
+    monkeypatch.setattr(sequences, "BUSY_ROWS", busy_rows)
+    entries = spark.createDataFrame(rows, "apbldgkey long, code string, statusdttm timestamp_ntz")
+    got = sequences.next_time(entries, "apbldgkey", "statusdttm", "next").select(*entries.columns, "next").collect()
+    expected = [
+        (permit, code, at, min((t for p, _, t in rows if p == permit and t and t > at), default=None))
+        for permit, code, at in rows if permit and at
+    ]
+    assert Counter(tuple(r) for r in got) == Counter(expected)
+
+
+def test_status_dwell_reads_the_log_once(spark, small_dir):
+    dwell = P.permit_status_dwell(spark, small_dir)
+    dwell.collect()
+    plan = dwell._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
